@@ -82,6 +82,9 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     example a message id whose rows are applied together); a run cut by a
     batch boundary is held back and prepended to the next batch.
     """
+    from tickforge.session import ship_package
+
+    ship_package(df.sparkSession)
     keys = list(keys)
     whole = list(whole or [])
     parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)

@@ -36,6 +36,9 @@ def build_session(app: str = "tickforge", master: str | None = None,
 
 def configure(spark: SparkSession) -> None:
     """Apply the runtime settings that can change on a live session."""
+    if spark.conf.get("spark.tickforge.configured", "false") == "true":
+        return
+    spark.conf.set("spark.tickforge.configured", "true")
     for key, value in DEFAULT_CONF.items():
         if key.startswith("spark.ui"):
             continue

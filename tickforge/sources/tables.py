@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickforge.session import configure
+
 BOOK_DEPTH = 20
 
 
@@ -60,5 +62,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the desk's layout (``<root>/<name>.parquet``)."""
+    """Read one table of the desk's layout (``<root>/<name>.parquet``).
+
+    Jobs compute calendar days and buckets in UTC, so reading also pins the
+    session to the library's settings.
+    """
+    configure(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
