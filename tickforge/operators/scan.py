@@ -140,3 +140,38 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             yield from emit(state.finish())
 
     return ordered.mapInPandas(run, schema)
+
+
+def running_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                  out: str = "idx") -> DataFrame:
+    """1-based position of each row in its key's order, computed without one task per key.
+
+    Rows are numbered inside (key, bucket); each bucket's offset is the row
+    count of the buckets before it, summed over a table with one row per
+    (key, bucket).  ``bucket`` must be non-decreasing in ``order``.
+    """
+    keys = list(keys)
+    x = df.withColumn("_bkt", bucket)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(c) for c in order])
+    x = x.withColumn("_rn", F.row_number().over(w))
+    counts = x.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (x.join(counts, [*keys, "_bkt"]).withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
+            .drop("_bkt", "_rn", "_off"))
+
+
+def time_grid(spans: DataFrame, keys: Sequence[str], first_us: Column, last_us: Column, step_us: int,
+              out: str = "grid_time") -> DataFrame:
+    """Grid timestamps ``first_us, first_us + step, ... <= last_us`` per key.
+
+    Points are generated per hour-sized chunk, so no single row holds a long
+    array however long the span is.
+    """
+    keys = list(keys)
+    chunk = max(1, 3_600_000_000 // step_us) * step_us
+    s = spans.select(*keys, first_us.alias("_g0"), last_us.alias("_g1")).where("_g0 <= _g1")
+    s = s.select(*keys, "_g1", F.explode(F.sequence("_g0", "_g1", F.lit(chunk).cast("long"))).alias("_c0"))
+    pts = s.select(*keys, F.explode(F.sequence(F.col("_c0"), F.least(F.col("_g1"), F.col("_c0") + chunk - step_us),
+                                              F.lit(step_us).cast("long"))).alias("_g"))
+    return pts.select(*keys, F.timestamp_micros("_g").alias(out))
