@@ -370,3 +370,164 @@ def running_position_job(spark: SparkSession, root: str) -> DataFrame:
 def idle_market_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Idle-market alerts on the 2400 s check grid."""
     return idle_market_alerts(read_table(spark, root, "order_updates"))
+
+
+# Publishing and dashboards.
+
+def to_envelopes(snapshot: DataFrame) -> DataFrame:
+    """Position rows as channel envelopes: ``positions:<subaccount>`` and JSON data with a date."""
+    sub = F.when(F.col("subaccount") == "", "Main").otherwise(F.col("subaccount"))
+    date = F.concat(F.date_format("poll_time", "dd/MM/yyyy HH:mm:ss"), F.lit(" UTC"))
+    data = F.struct(*[F.col(c) for c in snapshot.columns])
+    return snapshot.select(F.concat(F.lit("positions:"), sub).alias("channel"), "poll_id", "market",
+                           F.to_json(F.struct(data.alias("data"), date.alias("date"))).alias("payload"))
+
+
+def latest_by_channel(polls: DataFrame) -> DataFrame:
+    """Newest successful, parseable payload of every ``public:<endpoint>:<subaccount>`` channel."""
+    ok = F.get_json_object("payload", "$.success") == "true"
+    env = polls.where(F.coalesce(ok, F.lit(False))).select(
+        F.concat(F.lit("public:"), F.col("endpoint"), F.lit(":"), F.col("subaccount")).alias("channel"),
+        F.col("poll_time").alias("time"), "poll_id", "payload")
+    last = env.groupBy("channel").agg(F.max_by(F.struct("time", "poll_id", "payload"),
+                                               F.struct("time", "poll_id")).alias("p"))
+    return last.select("channel", "p.time", "p.poll_id", "p.payload")
+
+
+def browse_table(df: DataFrame, text: str = "btc", sort: str = "price", descending: bool = True,
+                 page: int = 1, size: int = 25, tie: str = "update_id") -> DataFrame:
+    """Case-insensitive search on every column, stable sort and one page (a bounded top-k)."""
+    rendered = F.lower(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in df.columns]))
+    hits = df.where(rendered.contains(text.lower()))
+    order = [F.col(sort).desc_nulls_last() if descending else F.col(sort).asc_nulls_first(), F.col(tie).asc()]
+    top = hits.orderBy(*order).limit(page * size)
+    w = Window.orderBy(*order)
+    ranked = top.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("position") > (page - 1) * size)
+
+
+# Hedging.
+
+def nine_significant(v: Column) -> Column:
+    """Round a decimal half-even to 9 significant digits, as DECIMAL(20,8)."""
+    digits = F.floor(F.log10(F.abs(v.cast("double")))) + 1
+    out = F.lit(None).cast("decimal(38,18)")
+    for d in range(12, -9, -1):
+        scale = max(0, min(18, 9 - d))
+        out = F.when(digits == d, F.bround(v, scale).cast("decimal(38,18)")).otherwise(out)
+    return F.when(v == 0, F.lit(0).cast("decimal(38,18)")).otherwise(out).cast("decimal(20,8)")
+
+
+def hedge_orders(requests: DataFrame, markets: DataFrame, polls: DataFrame, limit: float = 5000.0) -> DataFrame:
+    """Validate hedge requests, resolve the market, check the position guard and emit IOC market intents.
+
+    The position is taken as of the request: the latest successful positions
+    poll of the subaccount at or before it (a carry-forward per subaccount).
+    """
+    from tickforge.operators.scan import carry_forward
+
+    r = requests.dropDuplicates(["stream_id"])
+    size = F.col("size").try_cast("decimal(38,18)")
+    names = markets.select(F.trim("name").alias("symbol")).distinct().withColumn("_known", F.lit(True))
+    r = r.join(F.broadcast(names), "symbol", "left")
+    reason = (F.when(F.col("symbol").isNull() | F.col("size").isNull() | F.col("subaccount").isNull(), "missing_field")
+              .when(size.isNull(), "bad_size")
+              .when(~F.coalesce(F.col("side").isin("buy", "sell"), F.lit(False)), "bad_side")
+              .when(F.col("_known").isNull(), "unknown_market")
+              .when(size == 0, "zero_size"))
+    r = r.withColumn("_reason", reason).withColumn("_size", size)
+    pos = successful_polls(polls, "positions").select("subaccount", "poll_time", "poll_id")
+    marks = pos.select("subaccount", F.col("poll_time").alias("t"), F.lit(0).alias("_req"), "poll_id",
+                       F.lit(None).cast("string").alias("stream_id"))
+    reqs = r.where(F.col("_reason").isNull()).select(
+        "subaccount", F.col("received_time").alias("t"), F.lit(1).alias("_req"),
+        F.lit(None).cast("long").alias("poll_id"), "stream_id")
+    asof = carry_forward(marks.unionByName(reqs), ["subaccount"], ["t", "_req"], F.col("poll_id"), "_poll",
+                         F.to_date("t"))
+    asof = asof.where("_req = 1").select("stream_id", "_poll")
+    rows = position_rows(polls).select(F.col("poll_id").alias("_poll"), F.col("p.future").alias("symbol"),
+                                       (F.col("p.entryPrice") * F.col("p.netSize")).alias("_notional"))
+    j = r.join(asof, "stream_id", "left").join(rows, ["_poll", "symbol"], "left")
+    notional = F.when(F.col("_reason").isNull(), F.coalesce("_notional", F.lit(0.0)))
+    final_reason = F.coalesce(F.col("_reason"), F.when(notional > limit, "notional_limit"))
+    signed = F.when(F.col("side") == "buy", F.col("_size")).otherwise(-F.col("_size"))
+    reached_market = F.col("_reason").isNull() | (F.col("_reason") == "zero_size")
+    return j.select(
+        "stream_id", "received_time", "subaccount",
+        F.when(reached_market, F.col("symbol")).alias("market"),
+        F.when(final_reason.isNull(), nine_significant(signed)).alias("signed_size"),
+        notional.alias("notional"),
+        F.when(final_reason.isNull(), "intent").otherwise("rejected").alias("status"),
+        final_reason.alias("reason"),
+        F.when(final_reason.isNull(), "market").alias("order_type"),
+        F.when(final_reason.isNull(), "ioc").alias("time_in_force"))
+
+
+# Spot positions from balances.
+
+def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:
+    """Spot position per subaccount and coin at every balances poll.
+
+    size = |total - starting total| (the first poll is the start), side by the
+    sign of the drift, and avg_price = the unweighted mean price of the coin's
+    spot fills since the fill side last flipped, as of the poll.
+    """
+    from tickforge.operators.scan import carry_forward
+
+    bal = successful_polls(polls, "balances").select("subaccount", "poll_time", "poll_id",
+                                                     F.explode("result").alias("b"))
+    bal = bal.select("subaccount", "poll_time", "poll_id", F.col("b.coin").alias("coin"),
+                     F.coalesce("b.total", F.lit(0.0)).alias("total"))
+    w0 = Window.partitionBy("subaccount", "coin")
+    bal = bal.withColumn("start", F.min_by("total", F.struct("poll_time", "poll_id")).over(w0))
+    f = unique_fills(fills).where(F.col("market").rlike("[/_]")).select(
+        "subaccount", F.regexp_extract("market", r"^([^/_]+)", 1).alias("coin"), "ts", "fill_id", "price", "side")
+    wf = Window.partitionBy("subaccount", "coin").orderBy("ts", "fill_id")
+    flip = F.coalesce(F.col("side") != F.lag("side").over(wf), F.lit(True))
+    f = f.withColumn("_seg", F.sum(flip.cast("int")).over(wf.rowsBetween(Window.unboundedPreceding, 0)))
+    ws = Window.partitionBy("subaccount", "coin", "_seg").orderBy("ts", "fill_id") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    f = f.withColumn("_avg", F.avg("price").over(ws))
+    marks = f.select("subaccount", "coin", F.col("ts").alias("t"), F.lit(0).alias("_poll"), "_avg",
+                     F.lit(None).cast("long").alias("poll_id"))
+    pts = bal.select("subaccount", "coin", F.col("poll_time").alias("t"), F.lit(1).alias("_poll"),
+                     F.lit(None).cast("double").alias("_avg"), "poll_id")
+    asof = carry_forward(marks.unionByName(pts), ["subaccount", "coin"], ["t", "_poll"], F.col("_avg"), "avg_price",
+                         F.to_date("t")).where("_poll = 1").select("subaccount", "coin", "poll_id", "avg_price")
+    drift = F.col("total") - F.col("start")
+    out = bal.join(asof, ["subaccount", "coin", "poll_id"], "left")
+    return out.select("subaccount", "coin", "poll_id", "poll_time", F.abs(drift).alias("size"),
+                      F.when(drift > 0, "buy").when(drift < 0, "sell").otherwise("flat").alias("side"),
+                      F.coalesce("avg_price", F.lit(0.0)).alias("avg_price"))
+
+
+def to_envelopes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Position snapshots as publishable channel envelopes."""
+    return to_envelopes(position_snapshot_job(spark, root))
+
+
+def latest_by_channel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newest payload of every public channel."""
+    return latest_by_channel(read_table(spark, root, "account_polls"))
+
+
+def browse_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """First page of order updates mentioning 'btc', by price descending."""
+    u = read_table(spark, root, "order_updates")
+    return browse_table(u).select("position", "update_id", "market", "subaccount", "status", "price")
+
+
+def hedge_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hedge requests turned into IOC market intents or reject reasons."""
+    return hedge_orders(read_table(spark, root, "hedge_requests"), read_table(spark, root, "markets"),
+                        read_table(spark, root, "account_polls"))
+
+
+def balance_position_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spot positions from balance drift with the side-segment average fill price."""
+    return balance_position(read_table(spark, root, "account_polls"), read_table(spark, root, "fills"))
+
+
+def positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current position per subaccount and market from all fills."""
+    return position_summary(read_table(spark, root, "fills"))

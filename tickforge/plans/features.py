@@ -158,7 +158,7 @@ def incremental_start_frame(spark: SparkSession, layer: DataFrame | None, mode:
 
 
 def load_book_features(spark: SparkSession, books: DataFrame, layer_path: str, mode: str = "delta",
-                       widths: Sequence[int] = WIDTHS, year: str = "25") -> dt.datetime:
+                       widths: Sequence[int] = WIDTHS, year: str = "25", layer_schema: str | None = None) -> dt.datetime:
     """Run the book feature job into ``layer_path`` and return the start it used.
 
     A delta load reads only the partitions from the start day on, recomputes
@@ -166,7 +166,7 @@ def load_book_features(spark: SparkSession, books: DataFrame, layer_path: str, m
     day partitions it touches (dynamic partition overwrite).  Earlier files
     are not rewritten.
     """
-    layer = read_layer(spark, layer_path) if mode == "delta" else None
+    layer = read_layer(spark, layer_path, schema=layer_schema) if mode == "delta" else None
     start = incremental_start(layer, mode)
     inter = book_raw_to_intermediate(books, year=year, since=start)
     feats = book_features(inter, widths)

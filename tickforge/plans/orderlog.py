@@ -230,3 +230,12 @@ def filled_order_timeline_job(spark: SparkSession, root: str) -> DataFrame:
 def cancel_attempts_job(spark: SparkSession, root: str) -> DataFrame:
     """Cancels sent to orders that were filled, against fill rows."""
     return cancel_attempts(clean_order_log_job(spark, root))
+
+
+def order_log_warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load every cleaned log file into a warehouse table under the shared folder, once per file."""
+    from tickforge.session import scratch_path
+
+    base = scratch_path(spark, "order_log_warehouse")
+    lines = read_table(spark, root, "order_log_lines")
+    return load_order_log_warehouse(lines, f"{base}/table", f"{base}/errors")
