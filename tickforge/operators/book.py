@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.scan import ScanState, carry_forward, keyed_scan
+from tickforge.operators.scan import ScanState, carry_forward, keyed_scan, running_index
 
 # Width of the seq buckets used by skew-safe carry-forward.  Feed seqs are
 # arrival-ordered ids; any width is correct, this one keeps buckets near an hour.
@@ -221,35 +221,29 @@ def quotes_for_trades(trades: DataFrame, bbo: DataFrame, width: int = SEQ_BUCKET
 def sample_grid(bbo: DataFrame, seconds: int = 1) -> DataFrame:
     """Top of book on a fixed UTC grid per instrument, each point holding the last state at or before it.
 
-    Grid points are generated per (instrument, hour) so no single row holds a
-    long array, then merged with the messages in time order and carried forward.
+    Each message owns the grid points from its receipt time up to the next
+    message's, so points are generated per message (in hour-sized chunks)
+    instead of sorting the whole grid; the next message comes from a
+    skew-safe running index and an equi-join.
     """
-    span = bbo.groupBy(*INSTRUMENT).agg(
-        F.min("local_time").alias("t0"), F.max("local_time").alias("t1"))
     us = seconds * 1_000_000
-    start = F.expr(f"((unix_micros(t0) + {us} - 1) div {us}) * {us}")
-    end = F.expr(f"(unix_micros(t1) div {us}) * {us}")
     hour = 3_600_000_000
-    per = max(1, hour // us) * us
-    chunks = span.select(*INSTRUMENT, start.alias("g0"), end.alias("g1")).where("g0 <= g1").select(
-        *INSTRUMENT, "g0", "g1",
-        F.explode(F.sequence(F.col("g0"), F.col("g1"), F.lit(per).cast("long"))).alias("c0"))
-    grid = chunks.select(
-        *INSTRUMENT,
-        F.explode(F.sequence(F.col("c0"), F.least(F.col("g1"), F.col("c0") + per - us),
-                             F.lit(us).cast("long"))).alias("g"))
-    grid = grid.select(*INSTRUMENT, F.timestamp_micros("g").alias("local_time"),
-                       F.lit(1).alias("_grid"), F.lit(None).cast("long").alias("seq"),
-                       F.lit(None).cast("struct<best_bid:double,best_bid_size:double,"
-                                        "best_ask:double,best_ask_size:double>").alias("top"))
-    msgs = bbo.select(*INSTRUMENT, "local_time", F.lit(0).alias("_grid"), "seq",
-                      F.struct("best_bid", "best_bid_size", "best_ask", "best_ask_size").alias("top"))
-    both = msgs.unionByName(grid)
-    bucket = F.expr("unix_micros(local_time) div 3600000000")
-    tagged = carry_forward(both, INSTRUMENT, ["local_time", "_grid", "seq"], F.col("top"), "state", bucket)
-    return tagged.where("_grid = 1").select(
-        *INSTRUMENT, F.col("local_time").alias("grid_time"), "state.best_bid", "state.best_bid_size",
-        "state.best_ask", "state.best_ask_size")
+    m = running_index(bbo.withColumn("_lt", F.unix_micros("local_time")), INSTRUMENT, ["_lt", "seq"],
+                      F.expr(f"_lt div {hour}"))
+    nxt = m.select(*INSTRUMENT, (F.col("idx") - 1).alias("idx"), F.col("_lt").alias("_next"))
+    last = m.groupBy(*INSTRUMENT).agg(F.max("_lt").alias("_t1"))
+    x = m.join(nxt, [*INSTRUMENT, "idx"], "left").join(last, INSTRUMENT)
+    g0 = F.expr(f"((_lt + {us} - 1) div {us}) * {us}")
+    end = F.least(F.coalesce(F.col("_next") - 1, F.col("_t1")), F.col("_t1"))
+    g1 = F.floor(end / us).cast("long") * us
+    x = x.select(*INSTRUMENT, "best_bid", "best_bid_size", "best_ask", "best_ask_size",
+                 g0.alias("_g0"), g1.alias("_g1")).where("_g0 <= _g1")
+    chunk = max(1, hour // us) * us
+    x = x.select("*", F.explode(F.sequence("_g0", "_g1", F.lit(chunk).cast("long"))).alias("_c0"))
+    x = x.select("*", F.explode(F.sequence(F.col("_c0"), F.least(F.col("_g1"), F.col("_c0") + chunk - us),
+                                         F.lit(us).cast("long"))).alias("_g"))
+    return x.select(*INSTRUMENT, F.timestamp_micros("_g").alias("grid_time"), "best_bid", "best_bid_size",
+                    "best_ask", "best_ask_size")
 
 
 def levels_to_wide(df: DataFrame, depth: int = 20) -> DataFrame:
