@@ -21,10 +21,15 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    import datetime as dt
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
     if isinstance(v, pd.Timestamp):

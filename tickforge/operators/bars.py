@@ -129,19 +129,27 @@ def anchored_trade_bars(trades: DataFrame, period: int = 60) -> DataFrame:
     return keyed_scan(x, ["exchange", "symbol"], ["seq"], lambda k: _AnchoredBars(k, period), schema)
 
 
+_DEC = "decimal(18,8)"
+
+
 def period_ticker(trades: DataFrame, periods: Sequence[int] = (14400, 86400)) -> DataFrame:
-    """Fixed UTC-window tickers: OHLC, base and quote volume (cents) and change, all periods in one pass."""
+    """Fixed UTC-window tickers: OHLC, base and quote volume (cents) and change, all periods in one pass.
+
+    Volumes are summed as exact decimals, so the half-even cents rounding does
+    not depend on the order in which partial sums meet.
+    """
     p = F.explode(F.array(*[F.lit(x) for x in periods])).alias("period")
     x = trades.select("*", p)
     start = F.timestamp_seconds(F.floor(F.unix_seconds("time") / F.col("period")).cast("long") * F.col("period"))
     order = F.struct("time", "seq")
     g = x.groupBy("exchange", "symbol", F.col("period").cast("int").alias("period"), start.alias("window_start")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"), F.sum("size").alias("_base"),
-        F.sum(F.col("price") * F.col("size")).alias("_quote"))
+        F.max_by("price", order).alias("close"), F.sum(F.col("size").cast(_DEC)).alias("_base"),
+        F.sum(F.col("price").cast(_DEC) * F.col("size").cast(_DEC)).alias("_quote"))
     change = F.col("close") - F.col("open")
     return g.select("exchange", "symbol", "period", "window_start", "open", "high", "low", "close",
-                    F.bround("_base", 2).alias("base_volume"), F.bround("_quote", 2).alias("quote_volume"),
+                    F.bround("_base", 2).cast("double").alias("base_volume"),
+                    F.bround("_quote", 2).cast("double").alias("quote_volume"),
                     change.alias("change"), (F.try_divide(change, F.col("open")) * 100).alias("change_pct"))
 
 
@@ -161,3 +169,24 @@ def align_timeframes(fast: DataFrame, slow: DataFrame, fast_minutes: int = 15, s
     j = f.join(s, ["feed", "slow_time"], "left")
     return j.select("feed", "time", "close", F.when(F.col("slow_open").isNotNull(), F.col("slow_time")).alias("slow_time"),
                     "slow_open", "slow_high", "slow_low", "slow_close")
+
+
+# Reference SQL (DuckDB) over trades: four-hour and daily tickers.
+PERIOD_TICKER_SQL = """
+WITH t AS (
+  SELECT exchange, trade_id, arg_min(symbol, seq) AS symbol, arg_min(time, seq) AS time,
+    arg_min(price, seq) AS price, arg_min(size, seq) AS size, min(seq) AS seq
+  FROM trades GROUP BY exchange, trade_id
+), x AS (
+  SELECT t.*, p.period, make_timestamp(CAST(floor(epoch(time) / p.period) AS BIGINT) * p.period * 1000000) AS w
+  FROM t CROSS JOIN (VALUES (14400), (86400)) AS p(period)
+)
+SELECT exchange, symbol, CAST(period AS INTEGER) AS period, w AS window_start,
+  arg_min(price, (time, seq)) AS open, max(price) AS high, min(price) AS low, arg_max(price, (time, seq)) AS close,
+  CAST(round_even(sum(CAST(size AS DECIMAL(18,8))), 2) AS DOUBLE) AS base_volume,
+  CAST(round_even(sum(CAST(CAST(price AS DECIMAL(18,8)) AS DECIMAL(38,8))
+                      * CAST(CAST(size AS DECIMAL(18,8)) AS DECIMAL(38,8))), 2) AS DOUBLE) AS quote_volume,
+  arg_max(price, (time, seq)) - arg_min(price, (time, seq)) AS change,
+  (arg_max(price, (time, seq)) - arg_min(price, (time, seq))) / arg_min(price, (time, seq)) * 100 AS change_pct
+FROM x GROUP BY exchange, symbol, period, w
+"""

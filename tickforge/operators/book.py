@@ -263,3 +263,21 @@ def zip_levels(prices: str, sizes: str):
 
 __all__ = ["replay_book", "bbo_series", "quote_metrics", "book_as_of", "classify_book_updates",
            "quotes_for_trades", "sample_grid", "levels_to_wide", "with_epochs"]
+
+
+# Reference SQL (DuckDB) over book_deltas: every resting level at the end of the data.
+BOOK_AS_OF_SQL = """
+WITH snap AS (
+  SELECT exchange, symbol, max(seq) AS snap FROM book_deltas WHERE is_snapshot GROUP BY exchange, symbol
+), live AS (
+  SELECT d.* FROM book_deltas d LEFT JOIN snap s USING (exchange, symbol)
+  WHERE d.side IS NOT NULL AND (s.snap IS NULL OR d.seq >= s.snap)
+), lv AS (
+  SELECT exchange, symbol, side, price, arg_max(size, (seq, entry)) AS size FROM live
+  GROUP BY exchange, symbol, side, price
+)
+SELECT exchange, symbol, side, price, size,
+  CAST(row_number() OVER (PARTITION BY exchange, symbol, side
+                          ORDER BY CASE WHEN side = 'bid' THEN -price ELSE price END) - 1 AS INTEGER) AS level
+FROM lv WHERE size > 0
+"""

@@ -78,3 +78,41 @@ def tick_tape(ticks: DataFrame, fills: DataFrame) -> DataFrame:
     g = x.groupBy("market", "time").agg(
         F.max_by(F.struct(F.col("side").alias("kind"), "price", "qty"), F.struct(rank, F.col("id"))).alias("t"))
     return g.select("market", "time", "t.kind", "t.price", "t.qty")
+
+
+_RESTING_SQL = """ticks AS (
+  SELECT DISTINCT ON (update_id) market, order_id, update_id, time,
+    CASE WHEN side = 'buy' THEN 'bid' WHEN side = 'sell' THEN 'ask' END AS side, price,
+    remaining_size AS qty, status = 'closed' OR remaining_size = 0 AS removed
+  FROM order_updates WHERE NOT is_snapshot
+), last AS (
+  SELECT market, order_id, arg_max(side, (time, update_id)) AS side, arg_max(price, (time, update_id)) AS price,
+    arg_max(qty, (time, update_id)) AS qty, arg_max(removed, (time, update_id)) AS removed,
+    max(time) AS last_time
+  FROM ticks GROUP BY market, order_id
+), resting AS (SELECT * FROM last WHERE NOT removed)"""
+
+# Reference SQL (DuckDB) over order_updates: resting orders at the end of the data.
+L3_ORDERS_SQL = f"""
+WITH {_RESTING_SQL}
+SELECT market, side, order_id, price, qty, last_time FROM resting
+"""
+
+# Reference SQL (DuckDB) over order_updates: resting totals per side.
+BOOK_TOTALS_SQL = f"""
+WITH {_RESTING_SQL}
+SELECT market, side, sum(qty) AS total_qty, count(*) AS order_count FROM resting GROUP BY market, side
+"""
+
+# Reference SQL (DuckDB) over order_updates: ten best levels per side.
+DEPTH_LADDER_SQL = f"""
+WITH {_RESTING_SQL}, lv AS (
+  SELECT market, side, price, sum(qty) AS qty, count(*) AS orders, sum(price * qty) AS notional
+  FROM resting GROUP BY market, side, price
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY market, side
+                                    ORDER BY CASE WHEN side = 'bid' THEN -price ELSE price END) AS INTEGER) AS level
+  FROM lv
+)
+SELECT market, side, level, price, qty, orders, notional FROM r WHERE level <= 10
+"""

@@ -216,3 +216,17 @@ def book_totals_job(spark: SparkSession, root: str) -> DataFrame:
 def tick_tape_job(spark: SparkSession, root: str) -> DataFrame:
     """Bid, ask and trade ticks in one tape."""
     return L3.tick_tape(_ticks(spark, root), read_table(spark, root, "fills"))
+
+
+# Reference SQL (DuckDB) over trades: newest 100 trades per instrument.
+RECENT_TRADES_SQL = """
+WITH t AS (
+  SELECT exchange, trade_id, arg_min(symbol, seq) AS symbol, arg_min(time, seq) AS time,
+    arg_min(price, seq) AS price, arg_min(size, seq) AS size, arg_min(side, seq) AS side, min(seq) AS seq
+  FROM trades GROUP BY exchange, trade_id
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY exchange, symbol ORDER BY time DESC, seq DESC) AS INTEGER) AS rank
+  FROM t
+)
+SELECT exchange, symbol, rank, trade_id, time, price, size, side FROM r WHERE rank <= 100
+"""

@@ -391,3 +391,40 @@ def strategy_backtest_sweep(bars: DataFrame, ema_periods=(19, 20, 21), sar_steps
 def strategy_backtest_sweep_job(spark, root):
     """All strategies and parameter sets over all feeds, ranked by return."""
     return strategy_backtest_sweep(_bars(spark, root))
+
+
+_BARS_SQL = """bars AS (
+  SELECT DISTINCT ON (feed, time) feed, make_timestamp(time * 1000) AS time, open, high, low, close,
+    coalesce(volume, 0) AS volume
+  FROM minute_bars ORDER BY feed, time
+)"""
+
+# Reference SQL (DuckDB) over minute_bars: bar-to-bar change of the close.
+PCT_CHANGE_SQL = f"""
+WITH {_BARS_SQL}
+SELECT feed, time, close,
+  CASE WHEN lag(close) OVER w = 0 THEN NULL ELSE close / lag(close) OVER w - 1 END AS pct
+FROM bars WINDOW w AS (PARTITION BY feed ORDER BY time)
+"""
+
+# Reference SQL (DuckDB) over minute_bars: candles rolled up three at a time.
+ROLLUP_CANDLES_SQL = f"""
+WITH {_BARS_SQL}, g AS (
+  SELECT *, (row_number() OVER (PARTITION BY feed ORDER BY time) - 1) // 3 AS grp FROM bars
+)
+SELECT feed, max(time) AS time, arg_min(open, time) AS open, max(high) AS high, min(low) AS low,
+  arg_max(close, time) AS close, sum(volume) AS volume,
+  CASE WHEN sum(volume) <> 0 THEN sum(close * volume) / sum(volume) END AS vwap
+FROM g GROUP BY feed, grp HAVING count(*) = 3
+"""
+
+# Reference SQL (DuckDB) over minute_bars: every minute, gaps copied from the bar before.
+FILL_BAR_GAPS_SQL = f"""
+WITH {_BARS_SQL}, span AS (
+  SELECT feed, min(time) AS t0, max(time) AS t1 FROM bars GROUP BY feed
+), grid AS (
+  SELECT feed, unnest(generate_series(t0, t1, INTERVAL 1 MINUTE)) AS time FROM span
+)
+SELECT g.feed, g.time, b.open, b.high, b.low, b.close, b.volume, b.time <> g.time AS is_filled
+FROM grid g ASOF JOIN bars b ON g.feed = b.feed AND g.time >= b.time
+"""
