@@ -82,27 +82,44 @@ def orderflow_hit_rate(trades: DataFrame, windows: Sequence[int] = (1, 2, 5, 10)
 
 
 def orderflow_on_grid(trades: DataFrame, unit: int = 60, n: int = 10) -> DataFrame:
-    """Decayed flow of the last n trades at or before each grid time, aged to the grid time."""
+    """Decayed flow of the last n trades at or before each grid time, aged to the grid time.
+
+    Grid times are whole seconds, so a trade's age at g is ``g - ceil(t)``
+    seconds and the decay factors: flow(g) = exp(-(g - ceil(t_k)) / 60) * S_k,
+    where k is the last trade at or before g and S_k sums its last n trades'
+    terms relative to ceil(t_k).  Each trade then emits the grid points up to
+    the next trade directly; the grid is never sorted or joined.
+    """
     step = unit * 1_000_000
     t = running_index(_signed_notional(trades), INSTRUMENT, ["time", "seq"],
                       F.expr(f"unix_micros(time) div {HOUR_US}"))
-    span = t.groupBy(*INSTRUMENT).agg(F.min(F.unix_micros("time")).alias("t0"), F.max(F.unix_micros("time")).alias("t1"))
-    grid = time_grid(span, INSTRUMENT, F.floor(F.col("t0") / step).cast("long") * step,
-                     F.ceil(F.col("t1") / step).cast("long") * step, step)
-    marks = t.select(*INSTRUMENT, "time", F.lit(0).alias("_grid"), "seq", "idx")
-    pts = grid.select(*INSTRUMENT, F.col("grid_time").alias("time"), F.lit(1).alias("_grid"),
-                      F.lit(None).cast("long").alias("seq"), F.lit(None).cast("long").alias("idx"))
-    both = carry_forward(marks.unionByName(pts), INSTRUMENT, ["time", "_grid", "seq"], F.col("idx"), "last_idx",
-                         F.expr(f"unix_micros(time) div {HOUR_US}"))
-    at = both.where("_grid = 1").select(*INSTRUMENT, F.col("time").alias("grid_time"), "last_idx")
-    want = at.where(F.col("last_idx").isNotNull()).select(
-        *INSTRUMENT, "grid_time", F.explode(F.sequence(F.greatest(F.lit(1).cast("long"), F.col("last_idx") - (n - 1)),
-                                                       F.col("last_idx"))).alias("idx"))
-    src = t.select(*INSTRUMENT, "idx", "_v", F.unix_micros("time").alias("_src_us"))
-    term = F.col("_v") * _decayed(F.unix_micros("grid_time"), F.col("_src_us"))
-    flows = want.join(src, [*INSTRUMENT, "idx"]).groupBy(*INSTRUMENT, "grid_time").agg(F.sum(term).alias("flow"))
-    return (at.select(*INSTRUMENT, "grid_time").join(flows, [*INSTRUMENT, "grid_time"], "left")
-            .select(*INSTRUMENT, "grid_time", F.coalesce("flow", F.lit(0.0)).alias("flow")))
+    t = t.withColumn("_us", F.unix_micros("time")).withColumn("_c", F.expr("(_us + 999999) div 1000000"))
+    src = t.select(*INSTRUMENT, "_v", F.col("_c").alias("_cj"), "idx",
+                   F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"))
+    src = src.withColumn("idx", F.col("idx") + F.col("_k"))
+    ref = t.select(*INSTRUMENT, "idx", "_us", "_c")
+    sums = (ref.join(src, [*INSTRUMENT, "idx"]).groupBy(*INSTRUMENT, "idx", "_us", "_c")
+            .agg(F.sum(F.col("_v") * F.exp((F.col("_cj") - F.col("_c")) / 60.0)).alias("_s")))
+    nxt = t.select(*INSTRUMENT, (F.col("idx") - 1).alias("idx"), F.col("_us").alias("_next"))
+    span = t.groupBy(*INSTRUMENT).agg(F.min("_us").alias("_t0"), F.max("_us").alias("_t1"))
+    span = span.withColumn("_g0", F.floor(F.col("_t0") / step).cast("long") * step) \
+        .withColumn("_g1", F.ceil(F.col("_t1") / step).cast("long") * step)
+    own = sums.join(nxt, [*INSTRUMENT, "idx"], "left").join(span, INSTRUMENT)
+    first = F.ceil(F.col("_us") / step).cast("long") * step
+    last = F.when(F.col("_next").isNull(), F.col("_g1")).otherwise(
+        F.floor((F.col("_next") - 1) / step).cast("long") * step)
+    own = own.select(*INSTRUMENT, "_s", "_c", first.alias("_a"), F.least(last, F.col("_g1")).alias("_b"))
+    own = own.where("_a <= _b")
+    chunk = max(1, HOUR_US // step) * step
+    own = own.select("*", F.explode(F.sequence("_a", "_b", F.lit(chunk).cast("long"))).alias("_c0"))
+    pts = own.select(*INSTRUMENT, "_s", "_c", F.explode(F.sequence(
+        F.col("_c0"), F.least(F.col("_b"), F.col("_c0") + chunk - step), F.lit(step).cast("long"))).alias("_g"))
+    flows = pts.select(*INSTRUMENT, F.timestamp_micros("_g").alias("grid_time"),
+                       (F.col("_s") * F.exp(-(F.col("_g") / 1_000_000 - F.col("_c")) / 60.0)).alias("flow"))
+    # A grid point before an instrument's first trade (at most one) has no trades behind it.
+    before = span.where(F.col("_g0") < F.col("_t0")).select(
+        *INSTRUMENT, F.timestamp_micros("_g0").alias("grid_time"), F.lit(0.0).alias("flow"))
+    return flows.unionByName(before)
 
 
 def spread_change_rate(bbo: DataFrame, trades: DataFrame) -> DataFrame:
