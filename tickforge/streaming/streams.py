@@ -196,81 +196,124 @@ def current_open_orders(events: DataFrame) -> DataFrame:
 
 # Live top of book.
 
-BOOK_STATE = ("bid_p array<double>, bid_s array<double>, ask_p array<double>, ask_s array<double>, "
-              "last_seq long, last_entry int, prev array<double>, traded boolean, started boolean")
+BOOK_STATE = "hist string, base string, revision long"
 BOOK_OUT = ("exchange string, symbol string, seq long, time timestamp, best_bid double, best_bid_size double, "
-            "best_ask double, best_ask_size double, update string, has_trade boolean")
+            "best_ask double, best_ask_size double, update string, has_trade boolean, revision long")
+BOOK_RETAIN_SEQ = 1 << 40
 
 
-def _book_fn(key, pdfs, state):
-    import math
-    if state.exists:
-        bp, bs, ap, as_, last_seq, last_entry, prev, traded, started = state.get
-        bids, asks = dict(zip(bp, bs)), dict(zip(ap, as_))
-        prev = list(prev) if prev is not None else None
-    else:
-        bids, asks, last_seq, last_entry, prev, traded, started = {}, {}, -1, -1, None, False, False
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["seq", "kind", "entry"])
-    out = []
+def _replay_window(hist, base):
+    """Replay retained rows (sorted) from an empty book; return per-message rows and trade seqs."""
+    bids, asks = {}, {}
+    prev, traded, started = base["prev"], base["traded"], base["started"]
+    msgs = []
+    cur = None
 
     def top():
         bb = max(bids) if bids else None
         ba = min(asks) if asks else None
-        return [bb, bids.get(bb), ba, asks.get(ba)]
+        return [bb, bids.get(bb) if bb is not None else None, ba, asks.get(ba) if ba is not None else None]
 
-    def emit(seq, t):
+    def close(seq, t_us):
         nonlocal prev, traded, started
-        cur = top()
-        nan = [math.nan if v is None else v for v in cur]
-        spread = None if cur[0] is None or cur[2] is None else cur[2] - cur[0]
-        pspread = None if prev is None or math.isnan(prev[0]) or math.isnan(prev[2]) else prev[2] - prev[0]
+        now = top()
+        spread = None if now[0] is None or now[2] is None else now[2] - now[0]
+        pspread = None if prev is None or prev[0] is None or prev[2] is None else prev[2] - prev[0]
         if not started or spread != pspread:
             label = "spread"
-        elif any(not ((math.isnan(a) and math.isnan(b)) or a == b) for a, b in zip(nan, prev)):
+        elif now != prev:
             label = "bbo"
         else:
             label = "depth"
-        out.append([key[0], key[1], int(seq), t, *cur, label, bool(traded)])
-        prev, traded, started = nan, False, True
-
-    cur_seq, cur_time = None, None
-    for r in rows.itertuples(index=False):
-        if r.kind == "trade":
-            if cur_seq is not None:
-                emit(cur_seq, cur_time)
-                cur_seq = None
-            if r.seq > last_seq:
-                traded = True
-            continue
-        if (r.seq, r.entry) <= (last_seq, last_entry):
+        msgs.append((seq, t_us, now, label, traded))
+        prev, traded, started = now, False, True
+
+    for seq, kind, entry, snap, side, price, size, t_us in hist:
+        if kind == 1:
+            if cur is not None:
+                close(*cur)
+                cur = None
+            traded = True
             continue
-        if r.seq != cur_seq:
-            if cur_seq is not None:
-                emit(cur_seq, cur_time)
-            cur_seq, cur_time = r.seq, r.time
-            if r.is_snapshot:
+        if cur is None or cur[0] != seq:
+            if cur is not None:
+                close(*cur)
+            cur = (seq, t_us)
+            if snap:
                 bids.clear()
                 asks.clear()
-        last_seq, last_entry = r.seq, r.entry
-        book = bids if r.side == "bid" else asks if r.side == "ask" else None
+        book = bids if side == "bid" else asks if side == "ask" else None
         if book is None:
             continue
-        if r.size == 0:
-            book.pop(r.price, None)
+        if size == 0:
+            book.pop(price, None)
         else:
-            book[r.price] = r.size
-    if cur_seq is not None:
-        emit(cur_seq, cur_time)
-    state.update((list(bids.keys()), list(bids.values()), list(asks.keys()), list(asks.values()),
-                  int(last_seq), int(last_entry), prev, bool(traded), bool(started)))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in BOOK_OUT.split(", ")])
+            book[price] = size
+    if cur is not None:
+        close(*cur)
+    return msgs
 
 
-def stream_book(deltas: DataFrame, trades: DataFrame, sink, checkpoint: str, available_now: bool = True):
+def _book_fn_factory(retain: int):
+    def fn(key, pdfs, state):
+        import json
+        if state.exists:
+            hist_s, base_s, rev = state.get
+            hist = [tuple(r) for r in json.loads(hist_s)]
+            base = json.loads(base_s)
+        else:
+            hist, base, rev = [], {"prev": None, "traded": False, "started": False, "start": None}, 0
+        rev += 1
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        seen = {(r[0], r[1], r[2]) for r in hist}
+        new = []
+        for r in rows.itertuples(index=False):
+            k = 1 if r.kind == "trade" else 0
+            item = (int(r.seq), k, int(r.entry), bool(r.is_snapshot), r.side,
+                    None if pd.isna(r.price) else float(r.price), None if pd.isna(r.size) else float(r.size),
+                    int(pd.Timestamp(r.time).value // 1000))
+            if (item[0], item[1], item[2]) in seen:
+                continue
+            if base["start"] is not None and item[0] < base["start"]:
+                continue
+            seen.add((item[0], item[1], item[2]))
+            new.append(item)
+        if not new:
+            state.update((json.dumps(hist), json.dumps(base), rev))
+            yield pd.DataFrame([], columns=[c.split()[0] for c in BOOK_OUT.split(", ")])
+            return
+        hist = sorted(hist + new, key=lambda x: (x[0], x[1], x[2]))
+        first_new = min(x[0] for x in new)
+        msgs = _replay_window(hist, base)
+        out = [[key[0], key[1], seq, pd.Timestamp(t_us * 1000), *now, label, bool(tr), rev]
+               for seq, t_us, now, label, tr in msgs if seq >= first_new]
+        # Keep a window of recent history that starts at a snapshot, and the view just before it.
+        newest = hist[-1][0]
+        snaps = sorted({x[0] for x in hist if x[1] == 0 and x[3] and x[0] <= newest - retain})
+        if snaps:
+            cut = snaps[-1]
+            before = [m for m in msgs if m[0] < cut]
+            traded = any(x[1] == 1 and x[0] < cut and (not before or x[0] > before[-1][0]) for x in hist)
+            if before:
+                base = {"prev": before[-1][2], "traded": traded, "started": True, "start": cut}
+            else:
+                base = {**base, "traded": base["traded"] or traded, "start": cut}
+            hist = [x for x in hist if x[0] >= cut]
+        state.update((json.dumps(hist), json.dumps(base), rev))
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in BOOK_OUT.split(", ")])
+    return fn
+
+
+def stream_book(deltas: DataFrame, trades: DataFrame, sink, checkpoint: str, retain_seq: int = BOOK_RETAIN_SEQ,
+                available_now: bool = True):
     """Top of book with update labels per instrument from the feed and trade streams.
 
-    Rows of one instrument are applied in seq order within a micro-batch; a
-    repeated (seq, entry) or a row older than the applied state is skipped.
+    Each instrument's state keeps the rows of a recent window (``retain_seq``
+    seq units, cut at a snapshot) and the view just before it.  A micro-batch
+    replays the window and re-emits every message from its earliest new row
+    with a higher ``revision``, so late and repeated rows inside the window
+    give exactly the batch result: the latest revision per (exchange,
+    symbol, seq).  Rows older than the window are dropped as too late.
     """
     d = deltas.select("exchange", "symbol", "seq", "entry", "time", "is_snapshot", "side", "price", "size",
                       F.lit("book").alias("kind"))
@@ -279,10 +322,18 @@ def stream_book(deltas: DataFrame, trades: DataFrame, sink, checkpoint: str, ava
                       F.lit(None).cast("double").alias("price"), F.lit(None).cast("double").alias("size"),
                       F.lit("trade").alias("kind"))
     out = d.unionByName(t).groupBy("exchange", "symbol").applyInPandasWithState(
-        _book_fn, BOOK_OUT, BOOK_STATE, "append", GroupStateTimeout.NoTimeout)
+        _book_fn_factory(retain_seq), BOOK_OUT, BOOK_STATE, "append", GroupStateTimeout.NoTimeout)
     return _start(sink(out.writeStream), checkpoint, available_now)
 
 
+def latest_revision(rows: DataFrame) -> DataFrame:
+    """The final book stream result: the latest revision of every message."""
+    last = rows.groupBy("exchange", "symbol", "seq").agg(
+        F.max_by(F.struct(*[c for c in rows.columns if c not in ("exchange", "symbol", "seq")]), "revision").alias("r"))
+    return last.select("exchange", "symbol", "seq", "r.time", "r.best_bid", "r.best_bid_size", "r.best_ask",
+                       "r.best_ask_size", "r.update", "r.has_trade")
+
+
 # Latency reports of newly landed logs.
 
 def latency_stream(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
