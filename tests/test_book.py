@@ -98,5 +98,5 @@ def test_classify_and_trades_between_messages(spark):
                        (40, 0, False, "ask", 100.5, 1.0)])
     trades = spark.createDataFrame([("ftx", "BTC-PERP", 25)], "exchange string, symbol string, seq bigint")
     labels = {r.seq: (r.update, r.has_trade)
-              for r in BK.classify_book_updates(BK.bbo_series(d), trades).collect()}
+              for r in BK.classify_book_updates(d, trades).collect()}
     assert labels == {10: ("spread", False), 20: ("bbo", False), 30: ("depth", True), 40: ("spread", False)}

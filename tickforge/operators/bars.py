@@ -8,11 +8,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.scan import ScanState, keyed_scan
+from tickforge.operators.scan import ScanState, keyed_scan, neighbour, running_index
 
 MINUTE_US = 60_000_000
 
 
+def day_bucket():
+    """Daily buckets of bar time, used to split skew-safe neighbours and positions."""
+    return F.expr("unix_micros(time) div 86400000000")
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
     """One bar per (feed, minute): repeated rows collapse, NULL volume is 0, time becomes a timestamp."""
     return (raw.dropDuplicates(["feed", "time"])
@@ -23,12 +28,10 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 def fill_bar_gaps(bars: DataFrame) -> DataFrame:
     """Every minute from a feed's first to its last bar; a missing minute copies the bar before it.
 
-    Each bar is expanded over the minutes until the next bar, so the only
-    ordering needed is a ``lead`` per feed.
+    Each bar is expanded over the minutes until the next bar, found with a
+    skew-safe neighbour join rather than a window over the whole feed.
     """
-    w = Window.partitionBy("feed").orderBy("time")
-    nxt = F.lead("time").over(w)
-    x = bars.withColumn("_next", nxt)
+    x = neighbour(bars, ["feed"], ["time"], ["time"], day_bucket()).withColumnRenamed("next_time", "_next")
     last = F.when(F.col("_next").isNull(), F.col("time")).otherwise(
         F.timestamp_micros(F.unix_micros("_next") - MINUTE_US))
     x = x.select("feed", "open", "high", "low", "close", "volume", "time",
@@ -54,15 +57,13 @@ def resample_bars(filled: DataFrame, width: int = 15, last_n: int | None = None)
 
 def pct_change(bars: DataFrame, column: str = "close") -> DataFrame:
     """``x / previous - 1`` per feed; NULL on the first bar or after a zero."""
-    w = Window.partitionBy("feed").orderBy("time")
-    return bars.select("feed", "time", column,
-                       (F.try_divide(F.col(column), F.lag(column).over(w)) - 1).alias("pct"))
+    x = neighbour(bars.select("feed", "time", column), ["feed"], ["time"], [column], day_bucket(), -1, "prev_")
+    return x.select("feed", "time", column, (F.try_divide(F.col(column), F.col("prev_" + column)) - 1).alias("pct"))
 
 
 def rollup_candles(bars: DataFrame, n: int = 3) -> DataFrame:
     """Every ``n`` consecutive candles become one, stamped with the last time; incomplete groups wait."""
-    w = Window.partitionBy("feed").orderBy("time")
-    x = bars.withColumn("_g", F.floor((F.row_number().over(w) - 1) / n))
+    x = running_index(bars, ["feed"], ["time"], day_bucket(), "_i").withColumn("_g", F.floor((F.col("_i") - 1) / n))
     g = x.groupBy("feed", "_g").agg(
         F.count(F.lit(1)).alias("_n"), F.max("time").alias("time"), F.min_by("open", "time").alias("open"),
         F.max("high").alias("high"), F.min("low").alias("low"), F.max_by("close", "time").alias("close"),

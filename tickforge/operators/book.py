@@ -170,36 +170,144 @@ def book_as_of(deltas: DataFrame, as_of=None) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("level"))
 
 
-def classify_book_updates(bbo: DataFrame, trades: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
-    """Label each book message 'spread', 'bbo' or 'depth' and flag trades since the last one.
+class _Classify(ScanState):
+    """Replays one epoch with its trades; labels each message against the previous one in the epoch.
 
-    The previous message comes from a skew-safe lag; trades are attached to the
-    book message before them with carry-forward and then matched by equi-join.
+    The first message of an epoch is labelled provisionally; the epoch's last
+    top of book and whether trades trail it are emitted as a summary row
+    (``seq`` NULL) for the fix-up against the next epoch.
     """
-    top = F.struct("best_bid", "best_bid_size", "best_ask", "best_ask_size", "seq")
-    lagged = carry_forward(bbo, INSTRUMENT, ["seq"], top, "prev", seq_bucket("seq", width), inclusive=False)
+
+    def __init__(self, key):
+        super().__init__(key)
+        self.bids: dict[float, float] = {}
+        self.asks: dict[float, float] = {}
+        self.last = None
+        self.prev = None
+        self.traded = False
+        self.rows = []
+
+    def _top(self):
+        bids, asks = self.bids, self.asks
+        bb = max(bids) if bids else None
+        ba = min(asks) if asks else None
+        return (bb, bids[bb] if bb is not None else None, ba, asks[ba] if ba is not None else None)
+
+    def _close(self, seq, t=None, lt=None):
+        top = self._top()
+        if self.prev is None:
+            label = None
+        else:
+            p = self.prev
+            spread = None if top[0] is None or top[2] is None else top[2] - top[0]
+            pspread = None if p[0] is None or p[2] is None else p[2] - p[0]
+            label = "spread" if spread != pspread else ("bbo" if top != p else "depth")
+        self.rows.append([seq, t, lt, label, self.traded, *top])
+        self.prev, self.traded = top, False
+
+    def feed(self, chunk: pd.DataFrame):
+        kinds = chunk["kind"].to_numpy()
+        seqs = chunk["seq"].to_numpy()
+        entries = chunk["entry"].to_numpy()
+        sides = chunk["side"].to_numpy(dtype=object)
+        prices = chunk["price"].to_numpy(dtype=float)
+        sizes = chunk["size"].to_numpy(dtype=float)
+        times = chunk["time"].to_numpy()
+        ltimes = chunk["local_time"].to_numpy()
+        cur = None
+        for i in range(len(chunk)):
+            if kinds[i] == 1:
+                if cur is not None:
+                    self._close(cur, t, lt)
+                    cur = None
+                self.traded = True
+                continue
+            s = seqs[i]
+            if s != cur:
+                if cur is not None:
+                    self._close(cur, t, lt)
+                cur, t, lt = s, times[i], ltimes[i]
+            se = (s, entries[i])
+            if se == self.last:
+                continue
+            self.last = se
+            side = sides[i]
+            book = self.bids if side == "bid" else self.asks if side == "ask" else None
+            if book is None:
+                continue
+            if sizes[i] == 0:
+                book.pop(prices[i], None)
+            else:
+                book[prices[i]] = sizes[i]
+        if cur is not None:
+            self._close(cur, t, lt)
+        return self._frame()
+
+    def finish(self):
+        p = self.prev or (None, None, None, None)
+        self.rows.append([None, None, None, "last" if self.prev is not None else None, self.traded, *p])
+        return self._frame()
+
+    def _frame(self):
+        out, self.rows = self.rows, []
+        pdf = pd.DataFrame(out, columns=["seq", "time", "local_time", "update", "has_trade", "best_bid",
+                                         "best_bid_size", "best_ask", "best_ask_size"])
+        pdf["time"] = pd.to_datetime(pdf["time"])
+        pdf["local_time"] = pd.to_datetime(pdf["local_time"])
+        pdf.insert(0, "epoch", self.key[2])
+        pdf.insert(0, "symbol", self.key[1])
+        pdf.insert(0, "exchange", self.key[0])
+        for c in ("best_bid", "best_bid_size", "best_ask", "best_ask_size"):
+            pdf[c] = pdf[c].astype("float64")
+        pdf["seq"] = pdf["seq"].astype("Int64")
+        return pdf
+
+
+def classify_book_updates(deltas: DataFrame, trades: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
+    """Label each book message 'spread', 'bbo' or 'depth' and flag trades since the previous one."""
+    return classified_book(deltas, trades, width).select(*INSTRUMENT, "seq", "update", "has_trade")
+
+
+def classified_book(deltas: DataFrame, trades: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
+    """Top of book, update label and trade flag after every book message, with its times.
+
+    Trades ride along in the epoch replay (tagged with the same epochs), so
+    labels and trade flags come out of the scan; only each epoch's first
+    message is fixed up from the previous epoch's summary row.
+    """
+    book = deltas.select("exchange", "symbol", "seq", "entry", "time", "local_time", "is_snapshot", "side",
+                         "price", "size", F.lit(0).alias("kind"))
+    t = trades.select("exchange", "symbol", "seq", F.lit(0).alias("entry"), F.lit(None).cast("timestamp").alias("time"),
+                      F.lit(None).cast("timestamp").alias("local_time"), F.lit(False).alias("is_snapshot"),
+                      F.lit(None).cast("string").alias("side"), F.lit(None).cast("double").alias("price"),
+                      F.lit(None).cast("double").alias("size"), F.lit(1).alias("kind")).dropDuplicates(
+        ["exchange", "symbol", "seq"])
+    rows = with_epochs(book.unionByName(t), width)
+    schema = ("exchange string, symbol string, epoch bigint, seq bigint, time timestamp, local_time timestamp, "
+              "update string, has_trade boolean, best_bid double, best_bid_size double, best_ask double, "
+              "best_ask_size double")
+    out = keyed_scan(rows, INSTRUMENT + ["epoch"], ["seq", "kind", "entry"], _Classify, schema, whole=["seq"])
+    msgs = out.where(F.col("seq").isNotNull())
+    # One summary row per epoch (a small table): its last top of book, if it had
+    # messages, and whether trades came after that message.
+    ends = out.where(F.col("seq").isNull())
+    w = Window.partitionBy(*INSTRUMENT).orderBy("epoch")
+    last_top = F.struct("best_bid", "best_bid_size", "best_ask", "best_ask_size")
+    prev = ends.select(*INSTRUMENT, F.lead("epoch").over(w).alias("epoch"),
+                       F.when(F.col("update") == "last", last_top).alias("p"),
+                       F.col("has_trade").alias("p_trade"))
+    first = msgs.where(F.col("update").isNull()).join(prev, [*INSTRUMENT, "epoch"], "left")
+    p_spread = F.col("p.best_ask") - F.col("p.best_bid")
     spread = F.col("best_ask") - F.col("best_bid")
-    prev_spread = F.col("prev.best_ask") - F.col("prev.best_bid")
-    changed_top = ~(F.col("best_bid").eqNullSafe(F.col("prev.best_bid"))
-                    & F.col("best_bid_size").eqNullSafe(F.col("prev.best_bid_size"))
-                    & F.col("best_ask").eqNullSafe(F.col("prev.best_ask"))
-                    & F.col("best_ask_size").eqNullSafe(F.col("prev.best_ask_size")))
-    update = (F.when(F.col("prev").isNull() | ~spread.eqNullSafe(prev_spread), "spread")
-              .when(changed_top, "bbo").otherwise("depth"))
-    labelled = lagged.select(*INSTRUMENT, "seq", update.alias("update"),
-                             F.col("prev.seq").alias("prev_seq"))
-    # Attach every trade to the latest book message before it (NULL before the first).
-    book_marks = bbo.select(*INSTRUMENT, "seq", F.col("seq").alias("mark"))
-    trade_marks = trades.select(*INSTRUMENT, "seq", F.lit(None).cast("long").alias("mark"))
-    tagged = carry_forward(book_marks.unionByName(trade_marks), INSTRUMENT, ["seq"], F.col("mark"),
-                           "after", seq_bucket("seq", width))
-    traded = (tagged.where(F.col("mark").isNull())
-              .select(*INSTRUMENT, F.col("after").alias("prev_seq"), F.lit(True).alias("has_trade"))
-              .dropDuplicates([*INSTRUMENT, "prev_seq"]))
-    cond = [labelled[c] == traded[c] for c in INSTRUMENT] + [labelled.prev_seq.eqNullSafe(traded.prev_seq)]
-    joined = labelled.join(traded, cond, "left")
-    return joined.select(*[labelled[c] for c in INSTRUMENT], "seq", "update",
-                         F.coalesce(traded.has_trade, F.lit(False)).alias("has_trade"))
+    same_top = (F.col("best_bid").eqNullSafe(F.col("p.best_bid")) & F.col("best_bid_size").eqNullSafe(F.col("p.best_bid_size"))
+                & F.col("best_ask").eqNullSafe(F.col("p.best_ask")) & F.col("best_ask_size").eqNullSafe(F.col("p.best_ask_size")))
+    label = (F.when(F.col("p").isNull() | ~spread.eqNullSafe(p_spread), "spread")
+             .when(~same_top, "bbo").otherwise("depth"))
+    cols = ["time", "local_time", "best_bid", "best_bid_size", "best_ask", "best_ask_size"]
+    fixed = first.select(*INSTRUMENT, "seq", *cols, label.alias("update"),
+                         (F.col("has_trade") | F.coalesce(F.col("p_trade"), F.lit(False))).alias("has_trade"))
+    rest = msgs.where(F.col("update").isNotNull()).select(*INSTRUMENT, "seq", *cols, "update", "has_trade")
+    return rest.unionByName(fixed)
 
 
 def quotes_for_trades(trades: DataFrame, bbo: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:

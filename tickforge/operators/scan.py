@@ -175,3 +175,36 @@ def time_grid(spans: DataFrame, keys: Sequence[str], first_us: Column, last_us:
     pts = s.select(*keys, F.explode(F.sequence(F.col("_c0"), F.least(F.col("_g1"), F.col("_c0") + chunk - step_us),
                                               F.lit(step_us).cast("long"))).alias("_g"))
     return pts.select(*keys, F.timestamp_micros("_g").alias(out))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, bucket: Column,
+                  out: str) -> DataFrame:
+    """Running sum of ``value`` per key in ``order`` (inclusive), split by bucket like :func:`running_index`.
+
+    The sum inside (key, bucket) is a window; earlier buckets contribute
+    their totals through a per-bucket summary table.  Exact for decimals.
+    """
+    keys = list(keys)
+    x = df.withColumn("_bkt", bucket).withColumn("_val", value)
+    w = (Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(c) for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    x = x.withColumn("_in", F.sum("_val").over(w))
+    totals = x.groupBy(*keys, "_bkt").agg(F.sum("_val").alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, "_bkt", F.sum("_t").over(before).alias("_off"))
+    out_col = F.col("_in") + F.coalesce(F.col("_off"), F.lit(0).cast(x.schema["_val"].dataType))
+    return (x.join(totals, [*keys, "_bkt"]).withColumn(out, out_col.cast(x.schema["_val"].dataType))
+            .drop("_bkt", "_val", "_in", "_off"))
+
+
+def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], bucket: Column,
+              offset: int = 1, prefix: str = "next_") -> DataFrame:
+    """Attach ``cols`` of the row ``offset`` positions later (negative: earlier) in each key's order.
+
+    A skew-safe ``lead``/``lag``: rows get their running position and are
+    joined to the row at position + offset by equi-join.
+    """
+    keys = list(keys)
+    x = running_index(df, keys, order, bucket, "_pos")
+    other = x.select(*keys, (F.col("_pos") - offset).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
+    return x.join(other, [*keys, "_pos"], "left").drop("_pos")

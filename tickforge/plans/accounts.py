@@ -240,26 +240,28 @@ def unique_fills(fills: DataFrame) -> DataFrame:
 def running_position(fills: DataFrame) -> DataFrame:
     """Net size (exact decimal), signed notional and average price after every fill.
 
-    Both sums restart after the position is exactly flat: the decimal running
-    sum is flat exactly at those rows, and the notional is summed within
-    segments numbered by the flats before each row.
+    Both sums restart after the position is exactly flat.  The decimal
+    running size is flat exactly at those rows, so the notional since the
+    last flat is the running notional minus its value at that flat row.
+    Running sums and the carry of the flat mark are split by hour buckets,
+    so one busy account and market does not land in a single task.
     """
+    from tickforge.operators.scan import carry_forward, running_total
+
     f = unique_fills(fills)
-    signed = (F.when(F.col("side") == "buy", 1).when(F.col("side") == "sell", -1).otherwise(0)
-              * F.col("size").cast("decimal(38,8)"))
+    sign = F.when(F.col("side") == "buy", 1).when(F.col("side") == "sell", -1).otherwise(0)
     key = ["subaccount", "market"]
-    w = Window.partitionBy(*key).orderBy("ts", "fill_id").rowsBetween(Window.unboundedPreceding, 0)
-    w_before = Window.partitionBy(*key).orderBy("ts", "fill_id").rowsBetween(Window.unboundedPreceding, -1)
-    x = f.withColumn("signed", signed.cast("decimal(38,8)")).withColumn("net", F.sum("signed").over(w))
-    x = x.withColumn("segment", F.coalesce(F.sum(F.when(F.col("net") == 0, 1).otherwise(0)).over(w_before),
-                                           F.lit(0)))
-    w_seg = (Window.partitionBy(*key, "segment").orderBy("ts", "fill_id")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    x = x.withColumn("notional_raw", F.sum(F.col("price") * F.col("signed").cast("double")).over(w_seg))
+    order = ["ts", "fill_id"]
+    bucket = F.expr("unix_micros(ts) div 3600000000")
+    x = f.withColumn("signed", (sign * F.col("size").cast("decimal(38,8)")).cast("decimal(38,8)"))
+    x = running_total(x, key, order, F.col("signed"), bucket, "net")
+    x = running_total(x, key, order, F.col("price") * F.col("signed").cast("double"), bucket, "cum_notional")
     flat = F.col("net") == 0
+    x = carry_forward(x, key, order, F.when(flat, F.col("cum_notional")), "at_flat", bucket)
+    notional = F.col("cum_notional") - F.coalesce(F.col("at_flat"), F.lit(0.0))
     return x.select("fill_id", "subaccount", "market", F.col("net").cast("decimal(38,8)").alias("net_size"),
-                    F.when(flat, 0.0).otherwise(F.col("notional_raw")).alias("notional"),
-                    F.when(flat, 0.0).otherwise(F.col("notional_raw") / F.col("net").cast("double")).alias("avg_price"),
+                    F.when(flat, 0.0).otherwise(notional).alias("notional"),
+                    F.when(flat, 0.0).otherwise(notional / F.col("net").cast("double")).alias("avg_price"),
                     "ts")
 
 

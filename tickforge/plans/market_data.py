@@ -66,7 +66,7 @@ def quote_metrics_job(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_book_updates_job(spark: SparkSession, root: str) -> DataFrame:
     """Spread, top-of-book or depth label per book message, with the has-trade flag."""
-    return BK.classify_book_updates(BK.bbo_series(_deltas(spark, root)),
+    return BK.classify_book_updates(_deltas(spark, root),
                                     read_table(spark, root, "trades").select("exchange", "symbol", "seq"))
 
 
@@ -152,7 +152,7 @@ def archive_raw_books_job(spark: SparkSession, root: str) -> DataFrame:
 
 def spread_change_rate_job(spark: SparkSession, root: str) -> DataFrame:
     """Spread changes per active minute with the mid two active minutes later."""
-    return SG.spread_change_rate(SG.book_bbo(_deltas(spark, root)),
+    return SG.spread_change_rate(_deltas(spark, root),
                                  read_table(spark, root, "trades").select("exchange", "symbol", "seq"))
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.book import INSTRUMENT, SEQ_BUCKET, classify_book_updates, replay_book, seq_bucket
+from tickforge.operators.book import INSTRUMENT, SEQ_BUCKET, classified_book, replay_book, seq_bucket
 from tickforge.operators.scan import carry_forward, running_index, time_grid
 
 HOUR_US = 3_600_000_000
@@ -122,11 +122,9 @@ def orderflow_on_grid(trades: DataFrame, unit: int = 60, n: int = 10) -> DataFra
     return flows.unionByName(before)
 
 
-def spread_change_rate(bbo: DataFrame, trades: DataFrame) -> DataFrame:
+def spread_change_rate(deltas: DataFrame, trades: DataFrame) -> DataFrame:
     """Spread changes per active minute and the mid at the first change two active minutes later."""
-    labels = classify_book_updates(bbo.select(*INSTRUMENT, "seq", "best_bid", "best_bid_size", "best_ask",
-                                              "best_ask_size"), trades)
-    x = (labels.where(F.col("update") == "spread").join(bbo, [*INSTRUMENT, "seq"])
+    x = (classified_book(deltas, trades).where(F.col("update") == "spread")
          .withColumn("minute", F.date_trunc("minute", "local_time")))
     mid = (F.col("best_bid") + F.col("best_ask")) / 2
     g = x.groupBy(*INSTRUMENT, "minute").agg(F.count(F.lit(1)).alias("changes"),
