@@ -100,3 +100,27 @@ def test_classify_and_trades_between_messages(spark):
     labels = {r.seq: (r.update, r.has_trade)
               for r in BK.classify_book_updates(d, trades).collect()}
     assert labels == {10: ("spread", False), 20: ("bbo", False), 30: ("depth", True), 40: ("spread", False)}
+
+
+def test_trades_meet_the_prevailing_quote(spark, medium):
+    from tickforge.plans import market_data as MD
+    got = MD.trades_with_quotes_job(spark, medium).toPandas()
+    bbo = BK.bbo_series(read_table(spark, medium, "book_deltas")).toPandas().sort_values("seq")
+    t = got[["exchange", "symbol", "trade_id", "seq"]].sort_values("seq")
+    exp = pd.merge_asof(t, bbo[["exchange", "symbol", "seq", "best_bid", "best_ask"]], on="seq",
+                        by=["exchange", "symbol"], allow_exact_matches=False)
+    m = exp.merge(got, on=["exchange", "trade_id"], suffixes=("_e", ""))
+    assert len(m) == len(got) > 0
+    assert ((m.best_bid_e.fillna(-1) == m.best_bid.fillna(-1)) & (m.best_ask_e.fillna(-1) == m.best_ask.fillna(-1))).all()
+
+
+def test_archive_rows_interleave_books_and_trades(spark, small):
+    from tickforge.plans import market_data as MD
+    d = read_table(spark, small, "book_deltas")
+    t = read_table(spark, small, "trades")
+    rows = MD.archive_rows(d, t)
+    n_books = d.select("exchange", "symbol", "seq").distinct().count()
+    n_trades = t.select("exchange", "symbol", "seq").distinct().count()
+    assert rows.where("kind = 'book'").count() == n_books
+    assert rows.where("kind = 'trade'").count() == n_trades
+    assert rows.where("size(bids) > 20 OR size(asks) > 20").count() == 0

@@ -13,6 +13,8 @@ book is the last update of every level since the last snapshot, a plain
 
 from __future__ import annotations
 
+import bisect
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,29 +41,61 @@ def with_epochs(deltas: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
     return tagged.withColumn("epoch", F.coalesce("epoch", F.lit(-1).cast("long")))
 
 
+class _Side:
+    """One side of a book: price to size, with prices kept sorted for the best levels."""
+
+    def __init__(self, descending: bool):
+        self.sizes: dict[float, float] = {}
+        self.prices: list[float] = []
+        self.descending = descending
+
+    def set(self, price: float, size: float) -> None:
+        if size == 0:
+            if self.sizes.pop(price, None) is not None:
+                del self.prices[bisect.bisect_left(self.prices, price)]
+        else:
+            if price not in self.sizes:
+                bisect.insort(self.prices, price)
+            self.sizes[price] = size
+
+    def clear(self) -> None:
+        self.sizes.clear()
+        self.prices.clear()
+
+    def best(self):
+        if not self.prices:
+            return None, None
+        p = self.prices[-1] if self.descending else self.prices[0]
+        return p, self.sizes[p]
+
+    def top(self, depth: int):
+        ps = self.prices[::-1][:depth] if self.descending else self.prices[:depth]
+        return ps, [self.sizes[p] for p in ps]
+
+    def total(self) -> float:
+        return float(sum(self.sizes.values()))
+
+
 class _L2Replay(ScanState):
-    """Replays one epoch; emits the book after every message."""
+    """Replays one epoch; emits the book after every message and, for trade rows, the book they met."""
 
     def __init__(self, key, depth: int):
         super().__init__(key)
         self.depth = depth
-        self.bids: dict[float, float] = {}
-        self.asks: dict[float, float] = {}
+        self.bids = _Side(descending=True)
+        self.asks = _Side(descending=False)
         self.last = None
 
     def _snapshot(self):
-        bids, asks = self.bids, self.asks
-        bb = max(bids) if bids else None
-        ba = min(asks) if asks else None
-        row = [bb, bids[bb] if bb is not None else None, ba, asks[ba] if ba is not None else None,
-               float(sum(bids.values())), float(sum(asks.values()))]
+        bb, bbs = self.bids.best()
+        ba, bas = self.asks.best()
+        row = [bb, bbs, ba, bas, self.bids.total(), self.asks.total()]
         if self.depth:
-            tb = sorted(bids.items(), key=lambda kv: -kv[0])[: self.depth]
-            ta = sorted(asks.items())[: self.depth]
-            row += [[p for p, _ in tb], [s for _, s in tb], [p for p, _ in ta], [s for _, s in ta]]
+            row += [*self.bids.top(self.depth), *self.asks.top(self.depth)]
         return row
 
     def feed(self, chunk: pd.DataFrame):
+        kinds = chunk["kind"].to_numpy()
         seqs = chunk["seq"].to_numpy()
         entries = chunk["entry"].to_numpy()
         sides = chunk["side"].to_numpy(dtype=object)
@@ -73,9 +107,15 @@ class _L2Replay(ScanState):
         cur = None
         for i in range(len(chunk)):
             s = seqs[i]
+            if kinds[i] == 1:
+                if cur is not None:
+                    out.append(["book", cur, t, lt, *self._snapshot()])
+                    cur = None
+                out.append(["trade", s, times[i], ltimes[i], *self._snapshot()])
+                continue
             if s != cur:
                 if cur is not None:
-                    out.append([cur, t, lt, *self._snapshot()])
+                    out.append(["book", cur, t, lt, *self._snapshot()])
                 cur, t, lt = s, times[i], ltimes[i]
             se = (s, entries[i])
             if se == self.last:
@@ -83,18 +123,12 @@ class _L2Replay(ScanState):
             self.last = se
             side = sides[i]
             if side == "bid":
-                book = self.bids
+                self.bids.set(prices[i], sizes[i])
             elif side == "ask":
-                book = self.asks
-            else:
-                continue
-            if sizes[i] == 0:
-                book.pop(prices[i], None)
-            else:
-                book[prices[i]] = sizes[i]
+                self.asks.set(prices[i], sizes[i])
         if cur is not None:
-            out.append([cur, t, lt, *self._snapshot()])
-        cols = ["seq", "time", "local_time", "best_bid", "best_bid_size", "best_ask", "best_ask_size",
+            out.append(["book", cur, t, lt, *self._snapshot()])
+        cols = ["kind", "seq", "time", "local_time", "best_bid", "best_bid_size", "best_ask", "best_ask_size",
                 "bid_total", "ask_total"]
         if self.depth:
             cols += ["bid_prices", "bid_sizes", "ask_prices", "ask_sizes"]
@@ -103,41 +137,55 @@ class _L2Replay(ScanState):
         pdf.insert(0, "exchange", self.key[0])
         for c in ("best_bid", "best_bid_size", "best_ask", "best_ask_size"):
             pdf[c] = pdf[c].astype("float64")
+        pdf["time"] = pd.to_datetime(pdf["time"])
+        pdf["local_time"] = pd.to_datetime(pdf["local_time"])
         return pdf
 
 
 _REPLAY_SCHEMA = (
-    "exchange string, symbol string, seq bigint, time timestamp, local_time timestamp, "
+    "exchange string, symbol string, kind string, seq bigint, time timestamp, local_time timestamp, "
     "best_bid double, best_bid_size double, best_ask double, best_ask_size double, "
     "bid_total double, ask_total double")
 _LEVEL_SCHEMA = (", bid_prices array<double>, bid_sizes array<double>, "
                  "ask_prices array<double>, ask_sizes array<double>")
 
 
-def replay_book(deltas: DataFrame, depth: int = 0, width: int = SEQ_BUCKET) -> DataFrame:
-    """Book state after every message of every instrument.
+def replay_book(deltas: DataFrame, depth: int = 0, width: int = SEQ_BUCKET, trades: DataFrame | None = None) -> DataFrame:
+    """Book state after every message of every instrument (``kind`` 'book').
 
     Repeated (seq, entry) rows count once, NULL-side rows change nothing, a
     snapshot clears both sides, size 0 removes a level (a missing level is left
     alone), and prices compare numerically.  Always returns the best levels and
     side totals; ``depth > 0`` adds the top ``depth`` levels as arrays.
+
+    With ``trades`` (exchange, symbol, seq, time), each distinct trade seq
+    also gets a row (``kind`` 'trade') holding the book it met.  A trade
+    shares the epoch of the last book message before it, so it rides in the
+    same scan and needs no as-of join.
     """
-    rows = with_epochs(deltas.select("exchange", "symbol", "seq", "entry", "time", "local_time",
-                                     "is_snapshot", "side", "price", "size"), width)
+    rows = deltas.select("exchange", "symbol", "seq", "entry", "time", "local_time", "is_snapshot", "side",
+                         "price", "size", F.lit(0).alias("kind"))
+    if trades is not None:
+        t = trades.select("exchange", "symbol", "seq", F.lit(0).alias("entry"), "time",
+                          F.lit(None).cast("timestamp").alias("local_time"), F.lit(False).alias("is_snapshot"),
+                          F.lit(None).cast("string").alias("side"), F.lit(None).cast("double").alias("price"),
+                          F.lit(None).cast("double").alias("size"), F.lit(1).alias("kind"))
+        rows = rows.unionByName(t.dropDuplicates(["exchange", "symbol", "seq"]))
+    rows = with_epochs(rows, width)
     schema = _REPLAY_SCHEMA + (_LEVEL_SCHEMA if depth else "")
-    return keyed_scan(rows, INSTRUMENT + ["epoch"], ["seq", "entry"],
+    return keyed_scan(rows, INSTRUMENT + ["epoch"], ["seq", "kind", "entry"],
                       lambda key: _L2Replay((key[0], key[1]), depth), schema, whole=["seq"])
 
 
 def bbo_series(deltas: DataFrame) -> DataFrame:
     """Best bid and offer with sizes after every book message."""
-    return replay_book(deltas).select("exchange", "symbol", "seq", "time", "best_bid", "best_bid_size",
+    return replay_book(deltas).where(F.col("kind") == "book").select("exchange", "symbol", "seq", "time", "best_bid", "best_bid_size",
                                       "best_ask", "best_ask_size")
 
 
 def quote_metrics(deltas: DataFrame) -> DataFrame:
     """Research quote metrics: empty sides price at 0, spread floored at 0, guarded mid."""
-    b = replay_book(deltas)
+    b = replay_book(deltas).where(F.col("kind") == "book")
     bid = F.coalesce("best_bid", F.lit(0.0))
     ask = F.coalesce("best_ask", F.lit(0.0))
     spread = F.greatest(F.lit(0.0), ask - bid)
@@ -310,20 +358,11 @@ def classified_book(deltas: DataFrame, trades: DataFrame, width: int = SEQ_BUCKE
     return rest.unionByName(fixed)
 
 
-def quotes_for_trades(trades: DataFrame, bbo: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
-    """Prevailing best bid and ask (last book message with a lower seq) for each trade row."""
-    quote = F.struct("best_bid", "best_ask")
-    books = bbo.select(*INSTRUMENT, "seq", quote.alias("q"), F.lit(None).cast("long").alias("_trade"))
-    t = trades.withColumn("q", F.lit(None).cast("struct<best_bid:double,best_ask:double>")) \
-        .withColumn("_trade", F.lit(1).cast("long"))
-    cols = t.columns
-    books_full = books
-    for c in cols:
-        if c not in books_full.columns:
-            books_full = books_full.withColumn(c, F.lit(None).cast(t.schema[c].dataType))
-    both = t.unionByName(books_full.select(*cols))
-    tagged = carry_forward(both, INSTRUMENT, ["seq"], F.col("q"), "quote", seq_bucket("seq", width))
-    return tagged.where(F.col("_trade").isNotNull()).drop("q", "_trade")
+def quotes_for_trades(trades: DataFrame, deltas: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
+    """Prevailing best bid and ask (the book after the last message with a lower seq) for each trade row."""
+    met = replay_book(deltas, width=width, trades=trades.select("exchange", "symbol", "seq", "time"))
+    quote = met.where(F.col("kind") == "trade").select(*INSTRUMENT, "seq", F.struct("best_bid", "best_ask").alias("quote"))
+    return trades.join(quote, [*INSTRUMENT, "seq"], "left")
 
 
 def sample_grid(bbo: DataFrame, seconds: int = 1) -> DataFrame:

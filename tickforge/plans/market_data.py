@@ -78,7 +78,7 @@ def sample_book_grid_job(spark: SparkSession, root: str, seconds: int = 1) -> Da
 def trades_with_quotes_job(spark: SparkSession, root: str) -> DataFrame:
     """Every trade with the prevailing best bid, ask and mid."""
     t = _unique_trades(spark, root).select("exchange", "symbol", "trade_id", "seq", "time", "price", "size", "side")
-    q = BK.quotes_for_trades(t, BK.bbo_series(_deltas(spark, root)))
+    q = BK.quotes_for_trades(t, _deltas(spark, root))
     return q.select("exchange", "symbol", "trade_id", "seq", "time", "price", "size", "side",
                     F.col("quote.best_bid").alias("best_bid"), F.col("quote.best_ask").alias("best_ask"),
                     ((F.col("quote.best_bid") + F.col("quote.best_ask")) / 2).alias("mid"))
@@ -103,18 +103,10 @@ def filter_session_job(spark: SparkSession, root: str, open_s: int = 9 * 3600 +
 
 def archive_rows(deltas: DataFrame, trades: DataFrame, depth: int = 20) -> DataFrame:
     """The top ``depth`` levels after every book message and every trade, interleaved by seq."""
-    books = BK.replay_book(deltas, depth=depth)
-    levels = F.struct(BK.zip_levels("bid_prices", "bid_sizes").alias("bids"),
-                      BK.zip_levels("ask_prices", "ask_sizes").alias("asks"))
-    b = books.select("exchange", "symbol", "seq", F.lit("book").alias("kind"), "time", levels.alias("lv"))
-    t = (trades.dropDuplicates(["exchange", "symbol", "seq"])
-         .select("exchange", "symbol", "seq", F.lit("trade").alias("kind"), "time",
-                 F.lit(None).cast(b.schema["lv"].dataType).alias("lv")))
-    x = BK.carry_forward(b.unionByName(t), BK.INSTRUMENT, ["seq"], F.col("lv"), "state", BK.seq_bucket("seq"))
-    empty = F.array().cast("array<struct<price:double,size:double>>")
-    return x.select("exchange", "symbol", "seq", "kind", "time",
-                    F.coalesce(F.col("state.bids"), empty).alias("bids"),
-                    F.coalesce(F.col("state.asks"), empty).alias("asks"))
+    rows = BK.replay_book(deltas, depth=depth, trades=trades.select("exchange", "symbol", "seq", "time"))
+    return rows.select("exchange", "symbol", "seq", "kind", "time",
+                       BK.zip_levels("bid_prices", "bid_sizes").alias("bids"),
+                       BK.zip_levels("ask_prices", "ask_sizes").alias("asks"))
 
 
 def write_raw_archive(rows: DataFrame, trades: DataFrame, root: str, depth: int = 20) -> DataFrame:
