@@ -36,12 +36,18 @@ MM_AS_OF = dt.datetime(2025, 2, 16, 18, 45)
 
 
 def successful_polls(polls: DataFrame, endpoint: str) -> DataFrame:
-    """Polls of one endpoint whose payload parses and reports success, with ``result`` typed."""
-    schema = f"success boolean, result {RESULT_SCHEMAS[endpoint]}"
-    parsed = polls.where(F.col("endpoint") == endpoint).withColumn(
-        "body", F.from_json("payload", schema, {"mode": "PERMISSIVE"}))
-    return (parsed.where(F.col("body.success") == F.lit(True))
-            .select("poll_id", "poll_time", "subaccount", "endpoint", F.col("body.result").alias("result")))
+    """Polls of one endpoint whose payload is valid JSON reporting success, with ``result`` typed.
+
+    Spark keeps partial results from malformed JSON, so a truncated payload
+    could still read as successful; validity is checked on its own with a
+    corrupt-record column before the result is parsed.
+    """
+    check = F.from_json("payload", "success boolean, _corrupt string",
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    body = F.from_json("payload", f"result {RESULT_SCHEMAS[endpoint]}")
+    parsed = polls.where(F.col("endpoint") == endpoint).withColumn("_check", check)
+    return (parsed.where(F.col("_check._corrupt").isNull() & (F.col("_check.success") == F.lit(True)))
+            .select("poll_id", "poll_time", "subaccount", "endpoint", body["result"].alias("result")))
 
 
 def latest_poll(polls: DataFrame, keys=("subaccount",)) -> DataFrame:
