@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.operators.scan import ScanState, carry_forward, keyed_scan, running_index
+from tickforge.session import materialize
 
 # Width of the seq buckets used by skew-safe carry-forward.  Feed seqs are
 # arrival-ordered ids; any width is correct, this one keeps buckets near an hour.
@@ -335,6 +336,9 @@ def classified_book(deltas: DataFrame, trades: DataFrame, width: int = SEQ_BUCKE
               "update string, has_trade boolean, best_bid double, best_bid_size double, best_ask double, "
               "best_ask_size double")
     out = keyed_scan(rows, INSTRUMENT + ["epoch"], ["seq", "kind", "entry"], _Classify, schema, whole=["seq"])
+    # The scan output feeds three branches; it is checkpointed once so the
+    # replay is not repeated per branch.
+    out = materialize(out)
     msgs = out.where(F.col("seq").isNotNull())
     # One summary row per epoch (a small table): its last top of book, if it had
     # messages, and whether trades came after that message.

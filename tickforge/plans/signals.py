@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickforge.operators.book import INSTRUMENT, SEQ_BUCKET, classified_book, replay_book, seq_bucket
 from tickforge.operators.scan import carry_forward, running_index, time_grid
+from tickforge.session import materialize
 
 HOUR_US = 3_600_000_000
 
@@ -144,6 +145,8 @@ def midprice_dataset(bbo: DataFrame, seconds: int = 10, horizon: int = 6) -> Dat
     b = F.floor(F.unix_micros("local_time") / step).cast("long")
     mid = (F.col("best_bid") + F.col("best_ask")) / 2
     g = bbo.groupBy(*INSTRUMENT, b.alias("b")).agg(F.avg(mid).alias("mean_mid"), F.count(F.lit(1)).alias("updates"))
+    # One row per bucket, read by three joins (and by fit and evaluation): computed once.
+    g = materialize(g)
     prev = g.select(*INSTRUMENT, (F.col("b") + 1).alias("b"), F.col("mean_mid").alias("_prev"))
     fut = g.select(*INSTRUMENT, (F.col("b") - horizon).alias("b"), F.col("mean_mid").alias("target"))
     j = g.join(prev, [*INSTRUMENT, "b"], "left").join(fut, [*INSTRUMENT, "b"], "left")

@@ -88,3 +88,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
     sc._tickforge_shipped = True
+
+
+def materialize(df):
+    """Checkpoint ``df`` eagerly into the shared checkpoint folder, when one is set.
+
+    Used where one expensive intermediate (a Python scan) feeds several
+    branches of a plan: it is computed once, its lineage is cut, and every
+    branch reads the checkpointed files.  Without a checkpoint folder the
+    DataFrame is returned unchanged (correct, but recomputed per branch).
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
