@@ -232,10 +232,9 @@ def cancel_attempts_job(spark: SparkSession, root: str) -> DataFrame:
     return cancel_attempts(clean_order_log_job(spark, root))
 
 
-def order_log_warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load every cleaned log file into a warehouse table under the shared folder, once per file."""
-    from tickforge.session import scratch_path
+def order_log_warehouse_load_job(spark: SparkSession, root: str, table: str, errors: str) -> DataFrame:
+    """Load every cleaned log file into the warehouse table at ``table``, once per file.
 
-    base = scratch_path(spark, "order_log_warehouse")
-    lines = read_table(spark, root, "order_log_lines")
-    return load_order_log_warehouse(lines, f"{base}/table", f"{base}/errors")
+    Lines that cannot be loaded are written per file under ``errors``.
+    """
+    return load_order_log_warehouse(read_table(spark, root, "order_log_lines"), table, errors)
