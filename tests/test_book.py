@@ -124,3 +124,22 @@ def test_archive_rows_interleave_books_and_trades(spark, small):
     assert rows.where("kind = 'book'").count() == n_books
     assert rows.where("kind = 'trade'").count() == n_trades
     assert rows.where("size(bids) > 20 OR size(asks) > 20").count() == 0
+
+
+def test_session_filter_uses_running_maximum(spark, medium):
+    from tickforge.plans import market_data as MD
+    got = sorted(map(tuple, MD.filter_session_job(spark, medium).select("seq", "trade_id").collect()))
+    p = read_table(spark, medium, "trades").toPandas()
+    p["day"] = p.time.dt.date
+    p = p.sort_values("seq")
+    p["m"] = p.groupby(["exchange", "symbol", "day"]).time.cummax()
+    tod = (p.m - p.m.dt.normalize()).dt.total_seconds()
+    exp = sorted(map(tuple, p[(tod >= 9.5 * 3600) & (tod < 16 * 3600)][["seq", "trade_id"]].to_numpy().tolist()))
+    assert got == exp and len(got) > 0
+
+
+def test_spread_change_rate_future_mid_is_two_active_minutes_ahead(spark, medium):
+    from tickforge.plans import market_data as MD
+    g = MD.spread_change_rate_job(spark, medium).toPandas().sort_values(["exchange", "symbol", "minute"])
+    exp = g.groupby(["exchange", "symbol"]).first_mid.shift(-2)
+    assert ((g.future_mid.fillna(-1) - exp.fillna(-1)).abs() < 1e-9).all()

@@ -178,22 +178,28 @@ def time_grid(spans: DataFrame, keys: Sequence[str], first_us: Column, last_us:
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, bucket: Column,
-                  out: str) -> DataFrame:
-    """Running sum of ``value`` per key in ``order`` (inclusive), split by bucket like :func:`running_index`.
+                  out: str, how: str = "sum") -> DataFrame:
+    """Running ``sum`` or ``max`` of ``value`` per key in ``order`` (inclusive), split by bucket.
 
-    The sum inside (key, bucket) is a window; earlier buckets contribute
-    their totals through a per-bucket summary table.  Exact for decimals.
+    The aggregate inside (key, bucket) is a window; earlier buckets contribute
+    through a per-bucket summary table, like :func:`running_index`.  Exact for
+    decimals.
     """
     keys = list(keys)
+    agg = {"sum": F.sum, "max": F.max}[how]
     x = df.withColumn("_bkt", bucket).withColumn("_val", value)
     w = (Window.partitionBy(*keys, "_bkt").orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = x.withColumn("_in", F.sum("_val").over(w))
-    totals = x.groupBy(*keys, "_bkt").agg(F.sum("_val").alias("_t"))
+    x = x.withColumn("_in", agg("_val").over(w))
+    totals = x.groupBy(*keys, "_bkt").agg(agg("_val").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, "_bkt", F.sum("_t").over(before).alias("_off"))
-    out_col = F.col("_in") + F.coalesce(F.col("_off"), F.lit(0).cast(x.schema["_val"].dataType))
-    return (x.join(totals, [*keys, "_bkt"]).withColumn(out, out_col.cast(x.schema["_val"].dataType))
+    totals = totals.select(*keys, "_bkt", agg("_t").over(before).alias("_off"))
+    dtype = x.schema["_val"].dataType
+    if how == "sum":
+        out_col = F.col("_in") + F.coalesce(F.col("_off"), F.lit(0).cast(dtype))
+    else:
+        out_col = F.greatest(F.col("_in"), F.col("_off"))
+    return (x.join(totals, [*keys, "_bkt"]).withColumn(out, out_col.cast(dtype))
             .drop("_bkt", "_val", "_in", "_off"))
 
 

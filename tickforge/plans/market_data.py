@@ -92,13 +92,20 @@ def recent_trades_job(spark: SparkSession, root: str, n: int = 100) -> DataFrame
 
 
 def filter_session_job(spark: SparkSession, root: str, open_s: int = 9 * 3600 + 1800, close_s: int = 16 * 3600) -> DataFrame:
-    """Trades inside the session judged by the running maximum time per instrument and UTC day."""
-    t = read_table(spark, root, "trades")
-    w = (Window.partitionBy("exchange", "symbol", F.to_date("time")).orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    m = F.max("time").over(w)
-    tod = (F.unix_micros(m) % 86_400_000_000) / 1_000_000
-    return t.withColumn("_tod", tod).where((F.col("_tod") >= open_s) & (F.col("_tod") < close_s)).drop("_tod")
+    """Trades inside the session judged by the running maximum time per instrument and UTC day.
+
+    The running maximum is split by seq buckets (a skew-safe running max), so
+    one busy instrument-day does not land in one task.
+    """
+    from tickforge.operators.scan import running_total
+
+    # Rows that tie on seq are copies, so ordering by seq alone is enough.
+    t = read_table(spark, root, "trades").withColumn("_day", F.to_date("time"))
+    m = running_total(t, ["exchange", "symbol", "_day"], ["seq"], F.col("time"), BK.seq_bucket("seq"), "_m",
+                      how="max")
+    tod = (F.unix_micros("_m") % 86_400_000_000) / 1_000_000
+    kept = m.withColumn("_tod", tod).where((F.col("_tod") >= open_s) & (F.col("_tod") < close_s))
+    return kept.select(*read_table(spark, root, "trades").columns)
 
 
 def archive_rows(deltas: DataFrame, trades: DataFrame, depth: int = 20) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.operators.book import INSTRUMENT, SEQ_BUCKET, classified_book, replay_book, seq_bucket
-from tickforge.operators.scan import carry_forward, running_index, time_grid
+from tickforge.operators.scan import carry_forward, neighbour, running_index, time_grid
 from tickforge.session import materialize
 
 HOUR_US = 3_600_000_000
@@ -130,8 +130,9 @@ def spread_change_rate(deltas: DataFrame, trades: DataFrame) -> DataFrame:
     mid = (F.col("best_bid") + F.col("best_ask")) / 2
     g = x.groupBy(*INSTRUMENT, "minute").agg(F.count(F.lit(1)).alias("changes"),
                                              F.min_by(mid, F.col("seq")).alias("first_mid"))
-    w = Window.partitionBy(*INSTRUMENT).orderBy("minute")
-    return g.withColumn("future_mid", F.lead("first_mid", 2).over(w))
+    # The mid two active minutes later: a skew-safe neighbour over the active minutes.
+    x = neighbour(g, INSTRUMENT, ["minute"], ["first_mid"], F.expr("unix_seconds(minute) div 86400"), offset=2)
+    return x.withColumnRenamed("next_first_mid", "future_mid")
 
 
 def midprice_dataset(bbo: DataFrame, seconds: int = 10, horizon: int = 6) -> DataFrame:
