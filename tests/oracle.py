@@ -44,7 +44,10 @@ def _norm(v):
 
 
 def same_value(a, b, tol=1e-6):
+    import decimal
     a, b = _norm(a), _norm(b)
+    a = float(a) if isinstance(a, decimal.Decimal) else a
+    b = float(b) if isinstance(b, decimal.Decimal) else b
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

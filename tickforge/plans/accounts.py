@@ -539,3 +539,27 @@ def balance_position_job(spark: SparkSession, root: str) -> DataFrame:
 def positions_job(spark: SparkSession, root: str) -> DataFrame:
     """Current position per subaccount and market from all fills."""
     return position_summary(read_table(spark, root, "fills"))
+
+
+# Reference SQL (DuckDB) over a view named fills: running position after every fill.
+RUNNING_POSITION_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (fill_id) * FROM fills ORDER BY fill_id
+), x AS (
+  SELECT fill_id, subaccount, market, price, CAST(time AS TIMESTAMPTZ) AS ts,
+    CAST(CASE side WHEN 'buy' THEN 1 WHEN 'sell' THEN -1 ELSE 0 END AS DECIMAL(38,8))
+      * CAST(size AS DECIMAL(38,8)) AS signed
+  FROM f
+), y AS (
+  SELECT *, sum(signed) OVER w AS net, sum(price * CAST(signed AS DOUBLE)) OVER w AS cum_notional
+  FROM x WINDOW w AS (PARTITION BY subaccount, market ORDER BY ts, fill_id ROWS UNBOUNDED PRECEDING)
+), z AS (
+  SELECT *, last_value(CASE WHEN net = 0 THEN cum_notional END IGNORE NULLS) OVER (
+    PARTITION BY subaccount, market ORDER BY ts, fill_id ROWS UNBOUNDED PRECEDING) AS at_flat
+  FROM y
+)
+SELECT fill_id, subaccount, market, CAST(net AS DECIMAL(38,8)) AS net_size,
+  CASE WHEN net = 0 THEN 0.0 ELSE cum_notional - coalesce(at_flat, 0.0) END AS notional,
+  CASE WHEN net = 0 THEN 0.0 ELSE (cum_notional - coalesce(at_flat, 0.0)) / CAST(net AS DOUBLE) END AS avg_price
+FROM z
+"""
