@@ -102,3 +102,34 @@ def test_hedge_reasons_guard_and_signing(spark):
     assert got["2-0"][1] == "notional_limit"
     assert [got[k][1] for k in ("3-0", "4-0", "5-0", "6-0", "7-0")] == [
         "bad_size", "bad_side", "unknown_market", "zero_size", "missing_field"]
+
+
+def test_idle_market_alerts_against_a_check_by_check_walk(spark, medium):
+    import pandas as pd
+
+    from tickforge.sources.tables import read_table
+    u = read_table(spark, medium, "order_updates")
+    got = {(r.check_time, r.market): (r.last_close_time, r.seconds_late) for r in A.idle_market_alerts(u).collect()}
+    p = u.toPandas()
+    markets = sorted(p.market.unique())
+    live = p[~p.is_snapshot].drop_duplicates("update_id").sort_values(["time", "update_id"])
+    live["day"] = live.time.dt.normalize()
+    start = pd.Timestamp("2025-02-03")
+    exp = {}
+    g = start
+    while g <= p.time.max():
+        day = live[(live.day == g.normalize()) & (live.time <= g)]
+        last = day.groupby("order_id").tail(1)
+        open_markets = set(last[last.status.isin(["new", "open"])].market)
+        closes = day[day.status == "closed"].groupby("market").time.max()
+        for m in markets:
+            if m in open_markets:
+                continue
+            lc = closes.get(m)
+            late = None if lc is None else (g - lc).total_seconds()
+            if late is None or late > 2400:
+                exp[(g.to_pydatetime(), m)] = (None if lc is None else lc.to_pydatetime(), late)
+        g += pd.Timedelta(seconds=2400)
+    assert set(got) == set(exp)
+    for k, (lc, late) in exp.items():
+        assert got[k][0] == lc and (late is None or abs(got[k][1] - late) < 1e-6)

@@ -85,3 +85,20 @@ def test_orderflow_decay(spark):
     t = spark.createDataFrame(rows, SCHEMAS["trades"])
     got = [r.flow_10 for r in SG.orderflow(t).orderBy("seq").collect()]
     assert abs(got[0] - 200.0) < 1e-9 and abs(got[1] - (200 / 2.718281828459045 - 100)) < 1e-9
+
+
+def test_trade_log_reconciles_with_equity_curve(spark, medium):
+    pos = S.psar_positions(S._bars(spark, medium))
+    eq = S.equity_curve(pos).orderBy("time").toPandas()
+    trades = S.trade_log(pos).toPandas()
+    bars = pos.orderBy("time").toPandas()
+    for feed, e in eq.groupby("feed"):
+        b = bars[bars.feed == feed].reset_index(drop=True)
+        last_pos = int(b.position.iloc[-1])
+        open_pnl = 0.0
+        if last_pos != 0:
+            changes = b.index[b.position != b.position.shift(fill_value=0)]
+            entry = float(b.open.iloc[changes[-1]])
+            open_pnl = last_pos * (float(b.close.iloc[-1]) - entry) - S.COMMISSION * entry
+        closed = trades[trades.feed == feed].net.sum()
+        assert abs((e.value.iloc[-1] - S.START_CASH) - (closed + open_pnl)) < 1e-6 * S.START_CASH
