@@ -133,3 +133,41 @@ def test_idle_market_alerts_against_a_check_by_check_walk(spark, medium):
     assert set(got) == set(exp)
     for k, (lc, late) in exp.items():
         assert got[k][0] == lc and (late is None or abs(got[k][1] - late) < 1e-6)
+
+
+def test_balance_position_against_a_fill_by_fill_walk(spark):
+    # Made-up spot fills over four days: side flips, a repeated fill row, a
+    # fill without a price, a perpetual fill that must not count and a second coin.
+    fill_rows = [  # (fill_id, hours after T0, market, side, price)
+        (1, 0, "BTC/USD", "buy", 100.0), (2, 5, "BTC/USD", "buy", 110.0), (2, 5, "BTC/USD", "buy", 110.0),
+        (3, 20, "BTC/USD", "buy", 130.0), (4, 30, "BTC/USD", "sell", None), (5, 31, "BTC/USD", "sell", 90.0),
+        (6, 50, "BTC/USD", "sell", 80.0), (7, 50, "BTC/USD", "buy", 120.0), (8, 75, "BTC/USD", "buy", 125.0),
+        (9, 6, "BTC-PERP", "sell", 1.0), (10, 10, "ETH/USD", "sell", 10.0), (11, 40, "ETH_USDT", "sell", 12.0)]
+    fills = spark.createDataFrame(
+        [(fid, (T0 + dt.timedelta(hours=h)).isoformat(), "a", m, 1, fid, p, 1.0, side, 0.0, 0.0, "taker")
+         for fid, h, m, side, p in fill_rows], SCHEMAS["fills"])
+    poll_rows = []
+    for pid, hours in enumerate([-1, 5, 25, 30, 31.5, 50, 60, 80], start=1):
+        result = [{"coin": "BTC", "free": 0.0, "total": 1.0 + pid % 3}, {"coin": "ETH", "free": 0.0, "total": 2.0}]
+        poll_rows.append((pid, hours * 60, "a", "balances", {"success": True, "result": result}))
+    poll_rows.append((99, 70 * 60, "a", "balances", {"success": False, "error": "made up"}))
+    out = {(r.coin, r.poll_id): r for r in A.balance_position(polls(spark, poll_rows), fills).collect()}
+
+    seen, walk = set(), {}
+    for fid, h, m, side, p in sorted(fill_rows, key=lambda r: (r[1], r[0])):
+        if fid in seen or ("/" not in m and "_" not in m):
+            continue
+        seen.add(fid)
+        coin = m.split("/")[0].split("_")[0]
+        marks = walk.setdefault(coin, [])
+        run = [] if not marks or marks[-1][1] != side else marks[-1][2]
+        run = run + ([p] if p is not None else [])
+        marks.append((h, side, run, sum(run) / len(run) if run else None))
+    assert len(out) == 16
+    for pid, hours in enumerate([-1, 5, 25, 30, 31.5, 50, 60, 80], start=1):
+        for coin, start, total in [("BTC", 2.0, 1.0 + pid % 3), ("ETH", 2.0, 2.0)]:
+            avgs = [a for h, _, _, a in walk[coin] if h <= hours and a is not None]
+            r = out[(coin, pid)]
+            assert r.size == abs(total - start)
+            assert r.side == ("buy" if total > start else "sell" if total < start else "flat")
+            assert abs(r.avg_price - (avgs[-1] if avgs else 0.0)) < 1e-9, (coin, pid, r.avg_price, avgs)

@@ -480,22 +480,26 @@ def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:
     sign of the drift, and avg_price = the unweighted mean price of the coin's
     spot fills since the fill side last flipped, as of the poll.
     """
-    from tickforge.operators.scan import carry_forward
+    from tickforge.operators.scan import carry_forward, neighbour, running_total
 
+    keys, order, day = ["subaccount", "coin"], ["ts", "fill_id"], F.to_date("ts")
     bal = successful_polls(polls, "balances").select("subaccount", "poll_time", "poll_id",
                                                      F.explode("result").alias("b"))
     bal = bal.select("subaccount", "poll_time", "poll_id", F.col("b.coin").alias("coin"),
                      F.coalesce("b.total", F.lit(0.0)).alias("total"))
-    w0 = Window.partitionBy("subaccount", "coin")
-    bal = bal.withColumn("start", F.min_by("total", F.struct("poll_time", "poll_id")).over(w0))
+    start = bal.groupBy(*keys).agg(F.min_by("total", F.struct("poll_time", "poll_id")).alias("start"))
+    bal = bal.join(start, keys)
     f = unique_fills(fills).where(F.col("market").rlike("[/_]")).select(
         "subaccount", F.regexp_extract("market", r"^([^/_]+)", 1).alias("coin"), "ts", "fill_id", "price", "side")
-    wf = Window.partitionBy("subaccount", "coin").orderBy("ts", "fill_id")
-    flip = F.coalesce(F.col("side") != F.lag("side").over(wf), F.lit(True))
-    f = f.withColumn("_seg", F.sum(flip.cast("int")).over(wf.rowsBetween(Window.unboundedPreceding, 0)))
-    ws = Window.partitionBy("subaccount", "coin", "_seg").orderBy("ts", "fill_id") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    f = f.withColumn("_avg", F.avg("price").over(ws))
+    # A run of same-side fills is a segment; its running mean price is a
+    # running sum over count per segment.  All running values are split by day
+    # buckets, so a busy account and coin is not one task.
+    f = neighbour(f, keys, order, ["side"], day, offset=-1, prefix="prev_")
+    flip = F.coalesce(F.col("side") != F.col("prev_side"), F.lit(True))
+    f = running_total(f, keys, order, flip.cast("long"), day, "_seg")
+    f = running_total(f, [*keys, "_seg"], order, F.coalesce("price", F.lit(0.0)), day, "_psum")
+    f = running_total(f, [*keys, "_seg"], order, F.col("price").isNotNull().cast("long"), day, "_pn")
+    f = f.withColumn("_avg", F.when(F.col("_pn") > 0, F.col("_psum") / F.col("_pn")))
     marks = f.select("subaccount", "coin", F.col("ts").alias("t"), F.lit(0).alias("_poll"), "_avg",
                      F.lit(None).cast("long").alias("poll_id"))
     pts = bal.select("subaccount", "coin", F.col("poll_time").alias("t"), F.lit(1).alias("_poll"),
