@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.scan import ScanState, carry_forward, keyed_scan, running_index
+from tickforge.operators.scan import ScanState, carry_forward, keyed_scan, neighbour, running_index, running_total
 
 
 def frame(spark, n=3000, keys=3, seed=7):
@@ -38,6 +38,27 @@ def test_running_index_equals_row_number(spark):
     assert got == exp
 
 
+def test_helpers_keep_null_keys_and_null_buckets_like_windows(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, "a", "b"]), i, rnd.choice([None, rnd.randrange(50)])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, o bigint, v int")
+    bucket = F.when(F.col("o") % 7 != 0, F.expr("o div 61"))
+    w = Window.partitionBy("k").orderBy(bucket.asc_nulls_first(), "o")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    exp = {(r.k, r.o): (r.i, r.s, r.c, r.p) for r in df.select(
+        "k", "o", F.row_number().over(w).alias("i"), F.sum("v").over(upto).alias("s"),
+        F.last("v", ignorenulls=True).over(upto).alias("c"), F.lag("v").over(w).alias("p")).collect()}
+    # Within a key the order is (bucket, o), which the helpers require to be non-decreasing in bucket.
+    x = df.withColumn("_b", F.coalesce(bucket, F.lit(-1)))
+    x = running_index(x, ["k"], ["_b", "o"], bucket, "i")
+    x = running_total(x, ["k"], ["_b", "o"], F.col("v"), bucket, "s")
+    x = carry_forward(x, ["k"], ["_b", "o"], F.col("v"), "c", bucket)
+    x = neighbour(x, ["k"], ["_b", "o"], ["v"], bucket, offset=-1, prefix="p_")
+    got = {(r.k, r.o): (r.i, r.s, r.c, r.p_v) for r in x.collect()}
+    assert len(got) == len(rows)
+    assert got == exp
+
+
 class _Sum(ScanState):
     def __init__(self, key):
         super().__init__(key)

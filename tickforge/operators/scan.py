@@ -20,6 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _attach(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``right`` to ``left`` on ``on`` with NULL matching NULL, as a window partition groups them."""
+    on = list(on)
+    alias = [f"_on{i}" for i in range(len(on))]
+    renamed = right.select(*[F.col(c).alias(a) for c, a in zip(on, alias)],
+                           *[c for c in right.columns if c not in on])
+    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in zip(on, alias)]
+    return left.join(renamed, cond, how).drop(*alias)
+
+
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                   out: str, bucket: Column, inclusive: bool = True) -> DataFrame:
     """Add ``out`` = last non-NULL ``value`` at or before each row, per ``keys``.
@@ -46,7 +56,7 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     w_across = (Window.partitionBy(*keys).orderBy("_bkt")
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.select(*keys, "_bkt", F.last("_last", ignorenulls=True).over(w_across).alias("_carry"))
-    return (tmp.join(carry, on=[*keys, "_bkt"], how="left")
+    return (_attach(tmp, carry, [*keys, "_bkt"], "left")
             .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
             .drop("_bkt", "_val", "_in", "_carry"))
 
@@ -157,7 +167,7 @@ def running_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], buck
     counts = x.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (x.join(counts, [*keys, "_bkt"]).withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
+    return (_attach(x, counts, [*keys, "_bkt"]).withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_bkt", "_rn", "_off"))
 
 
@@ -196,10 +206,12 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     totals = totals.select(*keys, "_bkt", agg("_t").over(before).alias("_off"))
     dtype = x.schema["_val"].dataType
     if how == "sum":
-        out_col = F.col("_in") + F.coalesce(F.col("_off"), F.lit(0).cast(dtype))
+        zero = F.lit(0).cast(dtype)
+        out_col = F.when(F.col("_in").isNotNull() | F.col("_off").isNotNull(),
+                         F.coalesce(F.col("_in"), zero) + F.coalesce(F.col("_off"), zero))
     else:
         out_col = F.greatest(F.col("_in"), F.col("_off"))
-    return (x.join(totals, [*keys, "_bkt"]).withColumn(out, out_col.cast(dtype))
+    return (_attach(x, totals, [*keys, "_bkt"]).withColumn(out, out_col.cast(dtype))
             .drop("_bkt", "_val", "_in", "_off"))
 
 
@@ -213,4 +225,4 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Se
     keys = list(keys)
     x = running_index(df, keys, order, bucket, "_pos")
     other = x.select(*keys, (F.col("_pos") - offset).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
-    return x.join(other, [*keys, "_pos"], "left").drop("_pos")
+    return _attach(x, other, [*keys, "_pos"], "left").drop("_pos")
