@@ -2,7 +2,7 @@
 
 An order's latest tick decides whether it rests, so the book as of a time is
 one aggregation per order; queue priority needs the order's own history only,
-a window per order id.
+as bucketed running values per order id.
 """
 
 from __future__ import annotations
@@ -35,19 +35,28 @@ def resting_orders(ticks: DataFrame, as_of=None) -> DataFrame:
 
 
 def queue_positions(ticks: DataFrame, as_of=None) -> DataFrame:
-    """FIFO rank of each resting order at its price; size increases and price changes go to the back."""
+    """FIFO rank of each resting order at its price; size increases and price changes go to the back.
+
+    The previous tick of an order, its last priority reset and the rank at a
+    price level are bucketed running values (split by day), so neither a much
+    amended order nor a crowded price level is one task.
+    """
+    from tickforge.operators.scan import carry_forward, neighbour, running_index
+
     t = _until(ticks, as_of)
-    w = Window.partitionBy("market", "order_id").orderBy("time", "update_id")
-    reset = (F.lag("qty").over(w).isNull() | (F.col("qty") > F.lag("qty").over(w))
-             | (F.col("price") != F.lag("price").over(w)) | F.coalesce(F.lag("removed").over(w), F.lit(False)))
-    t = t.withColumn("_prio", F.last(F.when(reset, F.struct("time", "update_id")), ignorenulls=True)
-                     .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    last = t.groupBy("market", "order_id").agg(
+    key, order, day = ["market", "order_id"], ["time", "update_id"], F.to_date("time")
+    t = neighbour(t, key, order, ["qty", "price", "removed"], day, offset=-1, prefix="_p_")
+    reset = (F.col("_p_qty").isNull() | (F.col("qty") > F.col("_p_qty"))
+             | (F.col("price") != F.col("_p_price")) | F.coalesce(F.col("_p_removed"), F.lit(False)))
+    t = carry_forward(t, key, order, F.when(reset, F.struct("time", "update_id")), "_prio", day)
+    last = t.groupBy(*key).agg(
         F.max_by(F.struct("side", "price", "qty", "removed", "_prio"), F.struct("time", "update_id")).alias("o"))
-    rest = last.where(~F.col("o.removed")).select("market", "order_id", "o.side", "o.price", "o.qty", "o._prio")
-    wq = Window.partitionBy("market", "side", "price").orderBy(F.col("_prio.time"), F.col("_prio.update_id"))
-    return rest.select("market", "side", "price", F.row_number().over(wq).cast("int").alias("queue_pos"),
-                       "order_id", "qty")
+    rest = last.where(~F.col("o.removed")).select(
+        "market", "order_id", "o.side", "o.price", "o.qty",
+        F.col("o._prio.time").alias("_pt"), F.col("o._prio.update_id").alias("_pu"))
+    ranked = running_index(rest, ["market", "side", "price"], ["_pt", "_pu"], F.to_date("_pt"), "queue_pos")
+    return ranked.select("market", "side", "price", F.col("queue_pos").cast("int").alias("queue_pos"),
+                         "order_id", "qty")
 
 
 def depth_ladder(resting: DataFrame, depth: int = 10) -> DataFrame:
