@@ -37,26 +37,25 @@ def resting_orders(ticks: DataFrame, as_of=None) -> DataFrame:
 def queue_positions(ticks: DataFrame, as_of=None) -> DataFrame:
     """FIFO rank of each resting order at its price; size increases and price changes go to the back.
 
-    The previous tick of an order, its last priority reset and the rank at a
-    price level are bucketed running values (split by day), so neither a much
-    amended order nor a crowded price level is one task.
+    An order's priority is its latest reset tick, so only the previous tick is
+    needed per tick: a bucketed exclusive carry-forward (split by day), which
+    keeps a much amended order from being one task.  The rank runs over resting orders
+    only, a set bounded by the live book rather than by history.
     """
-    from tickforge.operators.scan import carry_forward, neighbour, running_index
+    from tickforge.operators.scan import carry_forward
 
     t = _until(ticks, as_of)
-    key, order, day = ["market", "order_id"], ["time", "update_id"], F.to_date("time")
-    t = neighbour(t, key, order, ["qty", "price", "removed"], day, offset=-1, prefix="_p_")
-    reset = (F.col("_p_qty").isNull() | (F.col("qty") > F.col("_p_qty"))
-             | (F.col("price") != F.col("_p_price")) | F.coalesce(F.col("_p_removed"), F.lit(False)))
-    t = carry_forward(t, key, order, F.when(reset, F.struct("time", "update_id")), "_prio", day)
+    key, order = ["market", "order_id"], ["time", "update_id"]
+    t = carry_forward(t, key, order, F.struct("qty", "price", "removed"), "_p", F.to_date("time"), inclusive=False)
+    reset = (F.col("_p.qty").isNull() | (F.col("qty") > F.col("_p.qty"))
+             | (F.col("price") != F.col("_p.price")) | F.coalesce(F.col("_p.removed"), F.lit(False)))
     last = t.groupBy(*key).agg(
-        F.max_by(F.struct("side", "price", "qty", "removed", "_prio"), F.struct("time", "update_id")).alias("o"))
-    rest = last.where(~F.col("o.removed")).select(
-        "market", "order_id", "o.side", "o.price", "o.qty",
-        F.col("o._prio.time").alias("_pt"), F.col("o._prio.update_id").alias("_pu"))
-    ranked = running_index(rest, ["market", "side", "price"], ["_pt", "_pu"], F.to_date("_pt"), "queue_pos")
-    return ranked.select("market", "side", "price", F.col("queue_pos").cast("int").alias("queue_pos"),
-                         "order_id", "qty")
+        F.max_by(F.struct("side", "price", "qty", "removed"), F.struct("time", "update_id")).alias("o"),
+        F.max(F.when(reset, F.struct("time", "update_id"))).alias("_prio"))
+    rest = last.where(~F.col("o.removed")).select("market", "order_id", "o.side", "o.price", "o.qty", "_prio")
+    wq = Window.partitionBy("market", "side", "price").orderBy(F.col("_prio.time"), F.col("_prio.update_id"))
+    return rest.select("market", "side", "price", F.row_number().over(wq).cast("int").alias("queue_pos"),
+                       "order_id", "qty")
 
 
 def depth_ladder(resting: DataFrame, depth: int = 10) -> DataFrame:

@@ -480,7 +480,7 @@ def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:
     sign of the drift, and avg_price = the unweighted mean price of the coin's
     spot fills since the fill side last flipped, as of the poll.
     """
-    from tickforge.operators.scan import carry_forward, neighbour, running_total
+    from tickforge.operators.scan import carry_forward, running_total
 
     keys, order, day = ["subaccount", "coin"], ["ts", "fill_id"], F.to_date("ts")
     bal = successful_polls(polls, "balances").select("subaccount", "poll_time", "poll_id",
@@ -494,8 +494,8 @@ def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:
     # A run of same-side fills is a segment; its running mean price is a
     # running sum over count per segment.  All running values are split by day
     # buckets, so a busy account and coin is not one task.
-    f = neighbour(f, keys, order, ["side"], day, offset=-1, prefix="prev_")
-    flip = F.coalesce(F.col("side") != F.col("prev_side"), F.lit(True))
+    f = carry_forward(f, keys, order, F.struct("side"), "_prev", day, inclusive=False)
+    flip = F.coalesce(F.col("side") != F.col("_prev.side"), F.lit(True))
     f = running_total(f, keys, order, flip.cast("long"), day, "_seg")
     f = running_total(f, [*keys, "_seg"], order, F.coalesce("price", F.lit(0.0)), day, "_psum")
     f = running_total(f, [*keys, "_seg"], order, F.col("price").isNotNull().cast("long"), day, "_pn")
