@@ -49,14 +49,13 @@ def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Jobs that must cut lineage or stage a layer write under the cluster's
-    ``spark.checkpoint.dir``; the folder has to be visible to every executor,
-    so a machine-local default is never invented here.
+    ``spark.checkpoint.dir``.  Where that is unset they use a folder below
+    ``spark.sql.warehouse.dir``, which every executor can reach as well; a
+    machine-local temporary folder is never used.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staging"
     return path.rstrip("/")
 
 
@@ -65,6 +64,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df, name: str):
+    """Write ``df`` once as Parquet under the shared folder and return the stored table.
+
+    Cuts lineage like a checkpoint, but stays columnar, compressed and prunable,
+    and is never computed twice when several branches read it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tickforge`` importable on executors of a session started elsewhere.
 
@@ -91,16 +101,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Checkpoint ``df`` eagerly into the shared checkpoint folder, when one is set.
+    """Compute ``df`` once into the shared folder.
 
     Used where one expensive intermediate (a Python scan) feeds several
-    branches of a plan: it is computed once, its lineage is cut, and every
-    branch reads the checkpointed files.  Without a checkpoint folder the
-    DataFrame is returned unchanged (correct, but recomputed per branch).
+    branches of a plan: its lineage is cut and every branch reads the stored
+    columns it needs.
     """
-    spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
+    return stage(df, "step")
