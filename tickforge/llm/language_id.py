@@ -103,7 +103,7 @@ def _runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(full), row.filter(full).to_numpy()
 
 
-def _by_length(words: pa.Array, block: int = 20_000):
+def _by_length(words: pa.Array, block: int = 4_000):
     """Blocks of word indices with equal length, with their code points."""
     length = pc.utf8_length(words).to_numpy(zero_copy_only=False)
     order = np.argsort(length, kind="stable")
@@ -215,8 +215,8 @@ def predict(docs: DataFrame, model: dict, keep_text: bool = True) -> DataFrame:
                 sure = np.zeros(part.num_rows)
                 if len(words) and langs:
                     coded = words.dictionary_encode()
-                    each = _score_words(coded.dictionary, lattice, table)[coded.indices.to_numpy()]
-                    total = np.stack([np.bincount(row, weights=each[:, i], minlength=part.num_rows)
+                    each, at = _score_words(coded.dictionary, lattice, table), coded.indices.to_numpy()
+                    total = np.stack([np.bincount(row, weights=each[at, i], minlength=part.num_rows)
                                       for i in range(len(langs))], axis=1)
                     odds = np.exp(total - total.max(axis=1, keepdims=True))
                     known = np.bincount(row, minlength=part.num_rows) > 0
