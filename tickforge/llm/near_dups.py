@@ -120,7 +120,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: ``n`` shingles, two sums that identify the set, and its prefix as ``rare`` and ``common`` shingles.
 
-    ``need`` is how many prefix shingles a partner must share.
+    ``need`` is how many prefix shingles a partner must share; ``key`` is a hash of the text.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(frequent_shingles(docs))
@@ -156,12 +156,12 @@ def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     ends = np.concatenate([[0], np.cumsum(np.bincount(row[kind], minlength=part.num_rows))])
                     lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle[kind].view(np.int64))))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums), pa.array(more + 1), *lists],
-                    names=["doc_id", "n", "s1", "s2", "need", "rare", "common"])
+                    [part.column("doc_id"), part.column("key"), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums), pa.array(more + 1), *lists],
+                    names=["doc_id", "key", "n", "s1", "s2", "need", "rare", "common"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n long, s1 long, s2 long, need long, rare array<long>, common array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("key")).mapInArrow(
+        run, f"doc_id {kind}, key long, n long, s1 long, s2 long, need long, rare array<long>, common array<long>")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -202,15 +202,41 @@ def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         compare, "a long, b long")
 
 
-def _meeting(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
-    """Pairs from two sides of postings that share enough prefix shingles: ``a, b, shared``."""
-    a = a.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "need", "root")])
-    b = b.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "need", "root")])
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return (a.join(b, "shingle").where((F.col("root_a") != F.col("root_b")) & sizes)
-            .groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
-                F.count("*").alias("shared"), F.min(F.least("need_a", "need_b")).alias("need"))
-            .where("shared >= need"))
+def _leading(postings: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
+    """For each document the leading document of another group that it shares most shingles with: ``a, b``."""
+    lead = leads.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root")])
+    alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+    return (postings.join(lead, "shingle").where((F.col("root") != F.col("root_b")) & alike)
+            .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"))
+            .groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b"))
+
+
+def _remaining(postings: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that can still be similar: ``a, b``.
+
+    The smaller document of a pair must meet the other among its very first
+    shingles (``core``).  What the pair shares there, with all that follows, must
+    be enough for the similarity.  A shingle's largest group meets the others,
+    never itself.
+    """
+    size = postings.groupBy("shingle", "root").agg(F.count("*").alias("k"))
+    main = stage(size.groupBy("shingle").agg(F.max(F.struct("k", "root")).alias("main"))
+                 .select("shingle", F.col("main.root").alias("main")), "main-groups")
+    marked = stage(postings.join(main, "shingle").withColumn("main", F.col("root") == F.col("main")), "marked-postings")
+    columns = ("id", "n", "root", "after", "after_core")
+
+    def meet(small: DataFrame, large: DataFrame) -> DataFrame:
+        small = small.where("core").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
+        large = large.select("shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
+        return small.join(large, "shingle").where(
+            (F.col("root_a") != F.col("root_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
+            & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b")))))
+
+    met = meet(marked.where("not main"), marked).unionByName(meet(marked.where("main"), marked.where("not main")))
+    rest = F.greatest("after_core_a", "after_b")
+    return (met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
+        F.count("*").alias("shared"), F.min(rest).alias("rest"), F.min(F.col("n_a") + F.col("n_b")).alias("sum"))
+        .where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * F.col("sum")).select("a", "b"))
 
 
 def _across(postings: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -231,30 +257,35 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = stage(prefixes(docs, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     same = ["n", "s1", "s2"]
     classes = stage(sets.where("n > 0").groupBy(*same).agg(
-        F.min(F.struct("row", "doc_id")).alias("one"), F.min("doc_id").alias("least_id"))
-        .select(*same, F.col("one.row").alias("id"), F.col("one.doc_id").alias("doc_id"), "least_id"), "set-classes")
+        F.min(F.struct("row", "doc_id", "key")).alias("one"), F.min("doc_id").alias("least_id"))
+        .select(*same, F.col("one.row").alias("id"), "one.doc_id", "one.key", "least_id"), "set-classes")
 
+    # How many shingles follow a document's prefix, and its core: as many as a partner must share, less those it must share before.
+    after = F.floor((percent * F.col("n") + 99) / 100) - F.col("need")
+    after_core = F.ceil(2 * percent * F.col("n") / (100 + percent)) - F.col("need")
     members = sets.join(classes.select("id"), F.col("row") == F.col("id"), "left_semi").select(
-        F.col("row").alias("id"), "n", "need", "rare", "common")
+        F.col("row").alias("id"), "n", after.alias("after"), F.greatest(after_core, F.lit(0)).alias("after_core"), "rare", "common")
+    keep = ["id", "n", "after", "after_core"]
     # A rare shingle has few documents, so they can be counted where they meet; frequent ones need no counting.
-    rare = (members.select("id", "n", "need", F.explode("rare").alias("shingle"))
+    rare = (members.select(*keep, F.posexplode("rare").alias("place", "shingle"))
             .withColumn("k", F.count("*").over(Window.partitionBy("shingle"))).where("k > 1").drop("k"))
-    common = members.select("id", "n", "need", F.explode("common").alias("shingle"))
-    postings = stage(rare.unionByName(common), "postings")
-    open_ = _across(postings, None)
+    common = (members.select(*keep, F.size("rare").alias("before"), F.posexplode("common").alias("place", "shingle"))
+              .withColumn("place", F.col("place") + F.col("before")).drop("before"))
+    core = (F.col("place") < F.col("n") - F.col("after_core")).alias("core")
+    open_ = _across(rare.unionByName(common).select(*keep, "shingle", core), None)
 
-    # Texts of the documents that may have partners; a repeated id is told apart by its set.
-    wanted = classes.join(open_.select("id").distinct(), "id", "left_semi").select("id", F.col("doc_id").alias("_id"), *same[1:])
-    texts = stage(_own_texts(docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(F.col("_id")))), "texts")
+    # Texts of the documents that may have partners; a repeated id is told apart by its text.
+    wanted = classes.join(open_.select("id").distinct(), "id", "left_semi").select("id", F.col("doc_id").alias("_id"), "key")
+    texts = stage(docs.select("doc_id", "text").join(
+        wanted, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("key"))).select("id", "text"), "texts")
 
     links, turn = None, 0
     while True:
         # One partner for each document: of the documents that lead its shingles' lists, the one it shares most with.
         turn += 1
         leads = stage(open_.groupBy("shingle").agg(F.min(F.struct(
-            F.xxhash64("id", F.lit(turn)), "id", "n", "need", "root")).alias("lead")).select("shingle", "lead.*").drop("col1"), "leads")
-        best = _meeting(open_, leads, percent).groupBy("a").agg(F.max(F.struct("shared", "b")).alias("b")).select("a", "b.b")
-        pairs = stage(best, "pairs")
+            F.xxhash64("id", F.lit(turn)), "id", "n", "root")).alias("lead")).select("shingle", "lead.id", "lead.n", "lead.root"), "leads")
+        pairs = stage(_leading(open_, leads, percent), "pairs")
         found = stage(_alike(pairs, texts, percent), "new-links")
         tried, linked = pairs.count(), found.count()
         if linked:
@@ -263,13 +294,7 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         if linked * 10 <= tried:
             break
 
-    # All pairs that are left.  A shingle's largest group meets the others, never itself.
-    size = open_.groupBy("shingle", "root").agg(F.count("*").alias("k"))
-    main = stage(size.groupBy("shingle").agg(F.max(F.struct("k", "root")).alias("main")).select("shingle", F.col("main.root").alias("main")), "main-groups")
-    others = stage(open_.join(main, "shingle").where("root != main").drop("main"), "other-postings")
-    pairs = _meeting(others, open_, percent)
-    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    found = stage(_alike(pairs, texts, percent), "new-links")
+    found = stage(_alike(stage(_remaining(open_, percent), "pairs"), texts, percent), "new-links")
     links = found if links is None else links.unionByName(found)
 
     rooted = stage(classes.join(connect(links), "id", "left").withColumn("root", F.coalesce("root", "id")), "rooted")
@@ -280,23 +305,6 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _own_texts(rows: DataFrame) -> DataFrame:
-    """Keep rows whose text has the set that ``s1`` and ``s2`` stand for: ``id, text``."""
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch):
-                shingle, row = shingle_sets(part.column("text"))
-                n = np.bincount(row, minlength=part.num_rows)
-                first, right = np.cumsum(n) - n, np.zeros(part.num_rows, bool)
-                full = n > 0
-                if len(shingle):
-                    sums = [np.add.reduceat(_mix(shingle, odd), first[full]).view(np.int64) for odd in ODD[1:]]
-                    right[full] = np.logical_and(*(s == part.column(c).to_numpy()[full] for s, c in zip(sums, ("s1", "s2"))))
-                yield part.select(["id", "text"]).filter(pa.array(right))
-
-    return rows.select("id", "text", "s1", "s2").mapInArrow(run, "id long, text string")
-
-
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents of which each group keeps one: the one with the smallest id.
 
