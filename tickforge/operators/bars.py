@@ -143,10 +143,12 @@ def period_ticker(trades: DataFrame, periods: Sequence[int] = (14400, 86400)) ->
     x = trades.select("*", p)
     start = F.timestamp_seconds(F.floor(F.unix_seconds("time") / F.col("period")).cast("long") * F.col("period"))
     order = F.struct("time", "seq")
+    # Beyond ten integer digits the exact product has no room, and a double's digits are used up anyway.
+    exact = F.col("price").try_cast(_DEC) * F.col("size").try_cast(_DEC)
     g = x.groupBy("exchange", "symbol", F.col("period").cast("int").alias("period"), start.alias("window_start")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"), F.sum(F.col("size").cast(_DEC)).alias("_base"),
-        F.sum(F.col("price").cast(_DEC) * F.col("size").cast(_DEC)).alias("_quote"))
+        F.max_by("price", order).alias("close"), F.sum(F.col("size").cast("decimal(28,8)")).alias("_base"),
+        F.sum(F.coalesce(exact, (F.col("price") * F.col("size")).cast("decimal(38,16)"))).alias("_quote"))
     change = F.col("close") - F.col("open")
     return g.select("exchange", "symbol", "period", "window_start", "open", "high", "low", "close",
                     F.bround("_base", 2).cast("double").alias("base_volume"),

@@ -98,15 +98,18 @@ def wallet_snapshot(polls: DataFrame) -> DataFrame:
                     cents("total").alias("total"), cents("usdValue").alias("usd_value"), "poll_time"))
 
 
-def merge_positions(stored: DataFrame | None, poll: DataFrame) -> DataFrame:
-    """Apply one positions poll to the stored table: delete absent markets, upsert the rest."""
-    rows = poll.select("subaccount", F.col("p.future").alias("market"), F.abs("p.netSize").alias("size"),
-                       F.col("p.side").alias("side"), F.col("p.entryPrice").alias("avg_price"), "poll_time")
+def merge_positions(stored: DataFrame | None, polls: DataFrame) -> DataFrame:
+    """Apply one successful positions poll per subaccount to the stored table.
+
+    Stored markets that a poll does not list are deleted, all of them when its
+    list is empty; subaccounts without a poll stay as they are.
+    """
+    rows = polls.select("subaccount", "poll_time", F.explode("result").alias("p")).select(
+        "subaccount", F.col("p.future").alias("market"), F.abs("p.netSize").alias("size"),
+        F.col("p.side").alias("side"), F.col("p.entryPrice").alias("avg_price"), "poll_time")
     if stored is None:
         return rows
-    polled = rows.select("subaccount").distinct()
-    untouched = stored.join(polled, "subaccount", "left_anti")
-    return untouched.unionByName(rows)
+    return stored.join(polls.select("subaccount").distinct(), "subaccount", "left_anti").unionByName(rows)
 
 
 def reconcile_positions(polls: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def reconcile_positions(polls: DataFrame) -> DataFrame:
     it that way needs one aggregation instead of a sequential merge.
     """
     last = latest_poll(successful_polls(polls, "positions"))
-    return merge_positions(None, last.select("subaccount", "poll_time", F.explode("result").alias("p")))
+    return merge_positions(None, last)
 
 
 def _sum_values(m: Column) -> Column:
@@ -421,7 +424,7 @@ def nine_significant(v: Column) -> Column:
     digits = F.floor(F.log10(F.abs(v.cast("double")))) + 1
     out = F.lit(None).cast("decimal(38,18)")
     for d in range(12, -9, -1):
-        scale = max(0, min(18, 9 - d))
+        scale = min(18, 9 - d)
         out = F.when(digits == d, F.bround(v, scale).cast("decimal(38,18)")).otherwise(out)
     return F.when(v == 0, F.lit(0).cast("decimal(38,18)")).otherwise(out).cast("decimal(20,8)")
 
