@@ -14,6 +14,8 @@ result names the group that links connect.  The join is exact:
    first compared with one well-chosen partner at a time; links found this way
    merge groups.  Only pairs that lie in different groups after that are all
    examined, so no link between groups is lost.
+5. A pair's texts are compared only if 1024 parity bits of each set allow it: sets
+   differ in at least as many shingles as their parities differ in bits.
 
 Words are separated by ASCII white space and A to Z are lower-cased.  A text
 with one to four words has its whole sequence as its only shingle.  Null and
@@ -37,6 +39,7 @@ WIDTH = 5
 PERCENT = 80
 FREQUENT = 20  # documents from which on a shingle counts as frequent
 MOST_FREQUENT = 500_000  # frequent shingles that every task knows; beyond that, the least frequent ones count as rare
+PARITY_WORDS = 16  # 64 parity bits each
 COST = 200  # candidates that lengthen a prefix by one shingle; the next by twice as many
 TOP = np.uint64(1) << np.uint64(63)  # shingles from here on are always last in order, and need no counting
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -72,6 +75,14 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.nd
     return shingle[new], row[new]
 
 
+def parities(shingle: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """For each text, whether the number of its shingles in each of 1024 hash buckets is odd, as bits of long numbers."""
+    bits = np.zeros(rows * PARITY_WORDS, np.uint64)
+    word = (shingle >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, row * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (shingle & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * PARITY_WORDS, pa.int32()), pa.array(bits.view(np.int64)))
+
+
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles over all documents, sorted, and how many documents have each.
 
@@ -137,6 +148,7 @@ def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 if len(shingle):
                     for s, odd in zip(sums, ODD[1:]):
                         s[full] = np.add.reduceat(_mix(shingle, odd), first[full])
+                bits = parities(shingle, row, part.num_rows)
                 often = np.zeros(len(shingle), np.int64)
                 if len(keys):
                     key = shingle >> rest
@@ -156,12 +168,12 @@ def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                     ends = np.concatenate([[0], np.cumsum(np.bincount(row[kind], minlength=part.num_rows))])
                     lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle[kind].view(np.int64))))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("key"), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums), pa.array(more + 1), *lists],
-                    names=["doc_id", "key", "n", "s1", "s2", "need", "rare", "common"])
+                    [part.column("doc_id"), part.column("key"), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums), pa.array(more + 1), bits, *lists],
+                    names=["doc_id", "key", "n", "s1", "s2", "need", "bits", "rare", "common"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("key")).mapInArrow(
-        run, f"doc_id {kind}, key long, n long, s1 long, s2 long, need long, rare array<long>, common array<long>")
+        run, f"doc_id {kind}, key long, n long, s1 long, s2 long, need long, bits array<long>, rare array<long>, common array<long>")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -183,7 +195,10 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose texts reach the similarity, by their whole sets."""
+    """Those pairs (a, b) whose texts reach the similarity, by their whole sets.
+
+    Pairs whose parity bits already differ too much go before texts are fetched.
+    """
     def compare(batches):
         for batch in batches:
             for part in slices(batch, "text_a"):
@@ -196,9 +211,13 @@ def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 union = np.bincount(row, minlength=part.num_rows) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    pairs = stage(pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "likely-pairs")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         compare, "a long, b long")
 
 
@@ -257,8 +276,8 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = stage(prefixes(docs, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     same = ["n", "s1", "s2"]
     classes = stage(sets.where("n > 0").groupBy(*same).agg(
-        F.min(F.struct("row", "doc_id", "key")).alias("one"), F.min("doc_id").alias("least_id"))
-        .select(*same, F.col("one.row").alias("id"), "one.doc_id", "one.key", "least_id"), "set-classes")
+        F.min(F.struct("row", "doc_id", "key", "bits")).alias("one"), F.min("doc_id").alias("least_id"))
+        .select(*same, F.col("one.row").alias("id"), "one.doc_id", "one.key", "one.bits", "least_id"), "set-classes")
 
     # How many shingles follow a document's prefix, and its core: as many as a partner must share, less those it must share before.
     after = F.floor((percent * F.col("n") + 99) / 100) - F.col("need")
@@ -275,9 +294,9 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     open_ = _across(rare.unionByName(common).select(*keep, "shingle", core), None)
 
     # Texts of the documents that may have partners; a repeated id is told apart by its text.
-    wanted = classes.join(open_.select("id").distinct(), "id", "left_semi").select("id", F.col("doc_id").alias("_id"), "key")
+    wanted = classes.join(open_.select("id").distinct(), "id", "left_semi").select("id", "n", "bits", F.col("doc_id").alias("_id"), "key")
     texts = stage(docs.select("doc_id", "text").join(
-        wanted, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("key"))).select("id", "text"), "texts")
+        wanted, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("key"))).select("id", "n", "bits", "text"), "texts")
 
     links, turn = None, 0
     while True:
