@@ -1,9 +1,9 @@
 """Structured Streaming twins of the batch jobs.
 
-* Keyed sequential state (book, bars, positions, open orders) uses
-  ``applyInPandasWithState``: each micro-batch's rows of a key arrive
-  together, are applied in order, and the state (kept in the checkpoint)
-  carries over batches and restarts.
+* Results that a late row can change (book, bars, positions, open orders) are
+  kept as revisions: each batch stores its events and computes the keys it
+  touches again with the batch job, so the current result always equals the
+  batch job over all events, however late or repeated they arrive.
 * Exactly-once stores (trades, latency reports, hedge intents) use
   ``foreachBatch``: each batch is reduced, anti-joined with what the store
   already holds, and appended, so a replayed batch or record adds nothing.
@@ -14,15 +14,21 @@ trigger (``availableNow`` for catch-up runs) and the checkpoint folder.
 
 from __future__ import annotations
 
-from decimal import Decimal
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tickforge.operators import bars as B
+from tickforge.operators import book as BK
+from tickforge.plans import accounts as A
 from tickforge.plans import orderlog as OL
-from tickforge.plans.accounts import hedge_orders
+from tickforge.plans.features import unique_trades
+
+INSTRUMENT = ["exchange", "symbol"]
+KEY_BUCKETS = 32
 
 
 def _start(df_writer, checkpoint: str, available_now: bool = True):
@@ -43,6 +49,53 @@ def _append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     new.write.mode("append").parquet(path)
 
 
+# Results kept as revisions.
+
+def _with_keys(rows: DataFrame, chosen: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where nulls match nulls."""
+    named = chosen.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(named[f"_{k}"]) for k in keys])
+    return rows.join(named, same, how)
+
+
+def keep_revisions(events: DataFrame, job: Callable[[DataFrame], DataFrame], keys: list[str], store: str,
+                   checkpoint: str, available_now: bool = True):
+    """Keep ``job`` over all events so far in ``store``; ``current_rows`` reads it.
+
+    ``job`` must treat every value of ``keys`` on its own and ignore repeated
+    events.  A batch adds its events to ``store/events``, split by a hash of the
+    keys, reads the parts its keys lie in, and adds the new rows of these keys to
+    ``store/rows``.  Only then ``store/revisions`` names them as current, so a
+    batch that is cut off and repeated changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
+        marks = {"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+        part = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+        (batch.withColumns({**marks, "part": part}).repartition("part")
+         .write.mode("append").partitionBy("part").parquet(f"{store}/events"))
+        seen = spark.read.schema(f"{_ddl(batch)}, batch long, attempt string, part int").parquet(f"{store}/events")
+        touched = seen.where(F.col("attempt") == attempt).select(*keys, "part").distinct()
+        parts = [r["part"] for r in touched.select("part").distinct().collect()]  # at most KEY_BUCKETS
+        touched = touched.drop("part")
+        known = _with_keys(seen.where(F.col("part").isin(parts)), touched, keys, "left_semi").select(*batch.columns)
+        job(known).withColumns(marks).write.mode("append").parquet(f"{store}/rows")
+        touched.withColumns(marks).write.mode("append").parquet(f"{store}/revisions")
+    return _start(events.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def current_rows(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
+    """The latest revision of every key in a store written by ``keep_revisions``."""
+    rows = spark.read.parquet(f"{store}/rows")
+    last = spark.read.parquet(f"{store}/revisions").groupBy(*keys).agg(F.max(F.struct("batch", "attempt")).alias("last"))
+    return (_with_keys(rows, last, keys).where((F.col("batch") == F.col("last.batch")) & (F.col("attempt") == F.col("last.attempt")))
+            .select(*[rows[c] for c in rows.columns if c not in ("batch", "attempt")]))
+
+
 # Trades stored once.
 
 def trade_identity(trades: DataFrame) -> DataFrame:
@@ -61,277 +114,36 @@ def stream_trades(trades: DataFrame, store: str, checkpoint: str, available_now:
     return _start(trades.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-# Anchored bars as they close.
-
-BAR_STATE = "open_time timestamp, open_secs long, open double, high double, low double, close double, volume double, trade_count long"
-BAR_OUT = ("exchange string, symbol string, open_time timestamp, open double, high double, low double, close double, "
-           "volume double, trade_count long")
-
-
-def _bar_state_fn(period: int):
-    def fn(key, pdfs, state):
-        bar = list(state.get) if state.exists else None
-        rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-        out = []
-        for t, secs, p, s in zip(rows["time"], rows["secs"], rows["price"], rows["size"]):
-            if bar is not None and secs - bar[1] > period:
-                out.append([*key, bar[0], bar[2], bar[3], bar[4], bar[5], bar[6], bar[7]])
-                bar = None
-            if bar is None:
-                bar = [t, int(secs), p, p, p, p, s, 1]
-            else:
-                bar[3], bar[4], bar[5] = max(bar[3], p), min(bar[4], p), p
-                bar[6] += s
-                bar[7] += 1
-        if bar is not None:
-            state.update(tuple(bar))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in BAR_OUT.split(", ")])
-    return fn
-
-
-def stream_bars(trades: DataFrame, sink, checkpoint: str, period: int = 60, watermark: str = "1 hour",
-                available_now: bool = True):
-    """Emit anchored trade bars as they close; a trade id counts once (replays within the watermark drop)."""
-    t = (trades.withWatermark("time", watermark).dropDuplicatesWithinWatermark(["exchange", "trade_id"])
-         .select("exchange", "symbol", "seq", "time", "price", "size", F.unix_seconds("time").alias("secs")))
-    bars = t.groupBy("exchange", "symbol").applyInPandasWithState(
-        _bar_state_fn(period), BAR_OUT, BAR_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(sink(bars.writeStream), checkpoint, available_now)
-
-
-# Running positions from fills.
-
-POS_STATE = "net_size string, notional double, fill_count long, last_fill_time timestamp"
-POS_OUT = ("subaccount string, market string, net_size decimal(38,8), notional double, avg_price double, side string, "
-           "fill_count long, last_fill_time timestamp")
-
-
-def _position_fn(key, pdfs, state):
-    if state.exists:
-        net_s, notional, count, last = state.get
-        net = Decimal(net_s)
-    else:
-        net, notional, count, last = Decimal(0), 0.0, 0, None
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts", "fill_id"])
-    for side, size, price, ts in zip(rows["side"], rows["size"], rows["price"], rows["ts"]):
-        sign = 1 if side == "buy" else -1 if side == "sell" else 0
-        signed = Decimal(repr(float(size))) * sign
-        net += signed
-        notional += float(price) * float(signed)
-        count += 1
-        last = ts if last is None or ts > last else last
-        if net == 0:
-            notional = 0.0
-    state.update((str(net), notional, count, last))
-    avg = 0.0 if net == 0 else notional / float(net)
-    side = "buy" if net > 0 else "sell" if net < 0 else "flat"
-    yield pd.DataFrame([[key[0], key[1], net.quantize(Decimal("0.00000001")), notional, avg, side, count, last]],
-                       columns=[c.split()[0] for c in POS_OUT.split(", ")])
-
-
-def positions_stream(fills: DataFrame, sink, checkpoint: str, watermark: str = "1 day", available_now: bool = True):
-    """Running position per subaccount and market; replayed fill ids inside the watermark add nothing."""
-    f = (fills.withColumn("ts", F.try_to_timestamp(F.col("time"))).withWatermark("ts", watermark)
-         .dropDuplicatesWithinWatermark(["fill_id"]).select("subaccount", "market", "fill_id", "ts", "side", "size", "price"))
-    out = f.groupBy("subaccount", "market").applyInPandasWithState(
-        _position_fn, POS_OUT, POS_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _start(sink(out.writeStream.outputMode("update")), checkpoint, available_now)
-
-
-# Open orders.
-
-ORDER_STATE = "orders string"
-ORDER_OUT = ("subaccount string, order_id long, market string, side string, status string, price double, size double, "
-             "remaining_size double, time timestamp, is_open boolean, update_id long")
-
-
-def _orders_fn(key, pdfs, state):
-    import json
-    book = json.loads(state.get[0]) if state.exists else {}
-    rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("update_id").sort_values(["time", "update_id"])
-    cols = ["market", "side", "status", "price", "size", "remaining_size"]
-    out = []
-    snap_time = None
-    for r in rows.itertuples(index=False):
-        t = pd.Timestamp(r.time)
-        fields = {c: getattr(r, c) for c in cols}
-        fields["time"] = t.isoformat()
-        if r.is_snapshot:
-            if snap_time != t:
-                for oid, o in book.items():
-                    out.append([key[0], int(oid), o["market"], o["side"], o["status"], o["price"], o["size"],
-                                o["remaining_size"], pd.Timestamp(o["time"]), False, int(r.update_id)])
-                book, snap_time = {}, t
-            book[str(r.order_id)] = fields
-            out.append([key[0], int(r.order_id), *[fields[c] for c in cols], t, True, int(r.update_id)])
-            continue
-        snap_time = None
-        if r.status == "closed":
-            book.pop(str(r.order_id), None)
-            out.append([key[0], int(r.order_id), *[fields[c] for c in cols], t, False, int(r.update_id)])
-        else:
-            book[str(r.order_id)] = fields
-            out.append([key[0], int(r.order_id), *[fields[c] for c in cols], t, True, int(r.update_id)])
-    state.update((json.dumps(book),))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in ORDER_OUT.split(", ")])
-
-
-def stream_open_orders(updates: DataFrame, sink, checkpoint: str, available_now: bool = True):
-    """Emit every applied order update with whether the order is open afterwards (state per subaccount)."""
-    u = updates.select("subaccount", "order_id", "update_id", "time", "is_snapshot", "market", "side", "status",
-                       "price", "size", "remaining_size")
-    out = u.groupBy("subaccount").applyInPandasWithState(_orders_fn, ORDER_OUT, ORDER_STATE, "append",
-                                                         GroupStateTimeout.NoTimeout)
-    return _start(sink(out.writeStream), checkpoint, available_now)
-
-
-def current_open_orders(events: DataFrame) -> DataFrame:
-    """The open set from emitted order events: each order's latest event, where it is open."""
-    last = events.groupBy("subaccount", "order_id").agg(
-        F.max_by(F.struct(*[c for c in events.columns if c not in ("subaccount", "order_id")]),
-                 F.struct("time", "update_id")).alias("e"))
-    return last.where("e.is_open").select("subaccount", "order_id", "e.market", "e.side", "e.status", "e.price",
-                                          "e.size", "e.remaining_size", "e.time")
-
-
-# Live top of book.
-
-BOOK_STATE = "hist string, base string, revision long"
-BOOK_OUT = ("exchange string, symbol string, seq long, time timestamp, best_bid double, best_bid_size double, "
-            "best_ask double, best_ask_size double, update string, has_trade boolean, revision long")
-BOOK_RETAIN_SEQ = 1 << 40
-
-
-def _replay_window(hist, base):
-    """Replay retained rows (sorted) from an empty book; return per-message rows and trade seqs."""
-    bids, asks = {}, {}
-    prev, traded, started = base["prev"], base["traded"], base["started"]
-    msgs = []
-    cur = None
-
-    def top():
-        bb = max(bids) if bids else None
-        ba = min(asks) if asks else None
-        return [bb, bids.get(bb) if bb is not None else None, ba, asks.get(ba) if ba is not None else None]
-
-    def close(seq, t_us):
-        nonlocal prev, traded, started
-        now = top()
-        spread = None if now[0] is None or now[2] is None else now[2] - now[0]
-        pspread = None if prev is None or prev[0] is None or prev[2] is None else prev[2] - prev[0]
-        if not started or spread != pspread:
-            label = "spread"
-        elif now != prev:
-            label = "bbo"
-        else:
-            label = "depth"
-        msgs.append((seq, t_us, now, label, traded))
-        prev, traded, started = now, False, True
-
-    for seq, kind, entry, snap, side, price, size, t_us in hist:
-        if kind == 1:
-            if cur is not None:
-                close(*cur)
-                cur = None
-            traded = True
-            continue
-        if cur is None or cur[0] != seq:
-            if cur is not None:
-                close(*cur)
-            cur = (seq, t_us)
-            if snap:
-                bids.clear()
-                asks.clear()
-        book = bids if side == "bid" else asks if side == "ask" else None
-        if book is None:
-            continue
-        if size == 0:
-            book.pop(price, None)
-        else:
-            book[price] = size
-    if cur is not None:
-        close(*cur)
-    return msgs
-
-
-def _book_fn_factory(retain: int):
-    def fn(key, pdfs, state):
-        import json
-        if state.exists:
-            hist_s, base_s, rev = state.get
-            hist = [tuple(r) for r in json.loads(hist_s)]
-            base = json.loads(base_s)
-        else:
-            hist, base, rev = [], {"prev": None, "traded": False, "started": False, "start": None}, 0
-        rev += 1
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        seen = {(r[0], r[1], r[2]) for r in hist}
-        new = []
-        for r in rows.itertuples(index=False):
-            k = 1 if r.kind == "trade" else 0
-            item = (int(r.seq), k, int(r.entry), bool(r.is_snapshot), r.side,
-                    None if pd.isna(r.price) else float(r.price), None if pd.isna(r.size) else float(r.size),
-                    int(pd.Timestamp(r.time).value // 1000))
-            if (item[0], item[1], item[2]) in seen:
-                continue
-            if base["start"] is not None and item[0] < base["start"]:
-                continue
-            seen.add((item[0], item[1], item[2]))
-            new.append(item)
-        if not new:
-            state.update((json.dumps(hist), json.dumps(base), rev))
-            yield pd.DataFrame([], columns=[c.split()[0] for c in BOOK_OUT.split(", ")])
-            return
-        hist = sorted(hist + new, key=lambda x: (x[0], x[1], x[2]))
-        first_new = min(x[0] for x in new)
-        msgs = _replay_window(hist, base)
-        out = [[key[0], key[1], seq, pd.Timestamp(t_us * 1000), *now, label, bool(tr), rev]
-               for seq, t_us, now, label, tr in msgs if seq >= first_new]
-        # Keep a window of recent history that starts at a snapshot, and the view just before it.
-        newest = hist[-1][0]
-        snaps = sorted({x[0] for x in hist if x[1] == 0 and x[3] and x[0] <= newest - retain})
-        if snaps:
-            cut = snaps[-1]
-            before = [m for m in msgs if m[0] < cut]
-            traded = any(x[1] == 1 and x[0] < cut and (not before or x[0] > before[-1][0]) for x in hist)
-            if before:
-                base = {"prev": before[-1][2], "traded": traded, "started": True, "start": cut}
-            else:
-                base = {**base, "traded": base["traded"] or traded, "start": cut}
-            hist = [x for x in hist if x[0] >= cut]
-        state.update((json.dumps(hist), json.dumps(base), rev))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in BOOK_OUT.split(", ")])
-    return fn
-
-
-def stream_book(deltas: DataFrame, trades: DataFrame, sink, checkpoint: str, retain_seq: int = BOOK_RETAIN_SEQ,
-                available_now: bool = True):
-    """Top of book with update labels per instrument from the feed and trade streams.
-
-    Each instrument's state keeps the rows of a recent window (``retain_seq``
-    seq units, cut at a snapshot) and the view just before it.  A micro-batch
-    replays the window and re-emits every message from its earliest new row
-    with a higher ``revision``, so late and repeated rows inside the window
-    give exactly the batch result: the latest revision per (exchange,
-    symbol, seq).  Rows older than the window are dropped as too late.
-    """
-    d = deltas.select("exchange", "symbol", "seq", "entry", "time", "is_snapshot", "side", "price", "size",
-                      F.lit("book").alias("kind"))
-    t = trades.select("exchange", "symbol", "seq", F.lit(0).alias("entry"), "time",
-                      F.lit(False).alias("is_snapshot"), F.lit(None).cast("string").alias("side"),
-                      F.lit(None).cast("double").alias("price"), F.lit(None).cast("double").alias("size"),
-                      F.lit("trade").alias("kind"))
-    out = d.unionByName(t).groupBy("exchange", "symbol").applyInPandasWithState(
-        _book_fn_factory(retain_seq), BOOK_OUT, BOOK_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(sink(out.writeStream), checkpoint, available_now)
+def stream_bars(trades: DataFrame, store: str, checkpoint: str, period: int = 60, available_now: bool = True):
+    """Anchored trade bars that have closed, per instrument; the last bar of each is still open and left out."""
+    def closed(known: DataFrame) -> DataFrame:
+        return B.anchored_trade_bars(unique_trades(known), period).where("is_closed").drop("is_closed")
+    return keep_revisions(trades, closed, INSTRUMENT, store, checkpoint, available_now)
+
+
+def positions_stream(fills: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+    """Running position per subaccount and market; a fill id counts once."""
+    return keep_revisions(fills, A.position_summary, ["subaccount", "market"], store, checkpoint, available_now)
+
+
+def stream_open_orders(updates: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+    """Open orders per subaccount; ``store/events`` holds every update with the batch that applied it."""
+    return keep_revisions(updates, A.open_orders, ["subaccount"], store, checkpoint, available_now)
+
 
+def stream_book(deltas: DataFrame, trades: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+    """Top of book with update labels per instrument from the feed and trade streams."""
+    feed = ["exchange", "symbol", "seq", "entry", "time", "local_time", "is_snapshot", "side", "price", "size"]
+    both = deltas.select(*feed, F.lit(False).alias("is_trade")).unionByName(
+        trades.select(*INSTRUMENT, "seq", F.lit(True).alias("is_trade")), allowMissingColumns=True)
 
-def latest_revision(rows: DataFrame) -> DataFrame:
-    """The final book stream result: the latest revision of every message."""
-    last = rows.groupBy("exchange", "symbol", "seq").agg(
-        F.max_by(F.struct(*[c for c in rows.columns if c not in ("exchange", "symbol", "seq")]), "revision").alias("r"))
-    return last.select("exchange", "symbol", "seq", "r.time", "r.best_bid", "r.best_bid_size", "r.best_ask",
-                       "r.best_ask_size", "r.update", "r.has_trade")
+    def labelled(known: DataFrame) -> DataFrame:
+        book = known.where("not is_trade").drop("is_trade")
+        labels = BK.classify_book_updates(book, known.where("is_trade").select(*INSTRUMENT, "seq"))
+        message = [*INSTRUMENT, "seq"]
+        return BK.bbo_series(book).join(labels.select(*message, "update", "has_trade"), message).select(
+            *message, "time", "best_bid", "best_bid_size", "best_ask", "best_ask_size", "update", "has_trade")
+    return keep_revisions(both, labelled, INSTRUMENT, store, checkpoint, available_now)
 
 
 # Latency reports of newly landed logs.
@@ -349,5 +161,5 @@ def hedge_stream(requests: DataFrame, markets: DataFrame, polls: DataFrame, tabl
                  available_now: bool = True):
     """Process each batch of hedge requests once: intents and reject reasons, keyed by stream id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _append_new(hedge_orders(batch, markets, polls), table, ["stream_id"])
+        _append_new(A.hedge_orders(batch, markets, polls), table, ["stream_id"])
     return _start(requests.writeStream.foreachBatch(write), checkpoint, available_now)
