@@ -14,7 +14,11 @@ result names the group that links connect.  The join is exact:
    first compared with one well-chosen partner at a time; links found this way
    merge groups.  Only pairs that lie in different groups after that are all
    examined, so no link between groups is lost.
-5. A pair's texts are compared only if 1024 parity bits of each set allow it: sets
+5. The place of a shared shingle in both documents bounds what they can have in
+   common: no more before it than each shares with other groups at all, and no
+   more after it than the shorter rest.  Pairs that stay below the similarity are
+   dropped where they meet.
+6. A pair's texts are compared only if 1024 parity bits of each set allow it: sets
    differ in at least as many shingles as their parities differ in bits.
 
 Words are separated by ASCII white space and A to Z are lower-cased.  A text
@@ -29,7 +33,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import slices, words_of
@@ -194,11 +198,16 @@ def connect(links: DataFrame) -> DataFrame:
         edges = stage(handed.unionByName(own).where("a > b").distinct(), "links")
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose texts reach the similarity, by their whole sets.
+def _likely(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose parity bits do not rule out the similarity."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
-    Pairs whose parity bits already differ too much go before texts are fetched.
-    """
+
+def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose texts reach the similarity, by their whole sets."""
     def compare(batches):
         for batch in batches:
             for part in slices(batch, "text_a"):
@@ -211,21 +220,23 @@ def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 union = np.bincount(row, minlength=part.num_rows) - common
                 yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    pairs = stage(pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "likely-pairs")
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
         compare, "a long, b long")
 
 
+def _can_reach(a: str, b: str, percent: int) -> Column:
+    """Whether two documents that share a shingle can still be similar, by its place in both."""
+    before = F.least(f"rank{a}", f"rank{b}")
+    return (100 + percent) * (before + F.least(f"left{a}", f"left{b}")) >= percent * (F.col(f"n{a}") + F.col(f"n{b}"))
+
+
 def _leading(postings: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
     """For each document the leading document of another group that it shares most shingles with: ``a, b``."""
-    lead = leads.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root")])
+    lead = leads.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root", "left", "rank")])
     alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    return (postings.join(lead, "shingle").where((F.col("root") != F.col("root_b")) & alike)
+    return (postings.join(lead, "shingle").where((F.col("root") != F.col("root_b")) & alike & _can_reach("", "_b", percent))
             .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"))
             .groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b"))
 
@@ -242,24 +253,28 @@ def _remaining(postings: DataFrame, percent: int) -> DataFrame:
     main = stage(size.groupBy("shingle").agg(F.max(F.struct("k", "root")).alias("main"))
                  .select("shingle", F.col("main.root").alias("main")), "main-groups")
     marked = stage(postings.join(main, "shingle").withColumn("main", F.col("root") == F.col("main")), "marked-postings")
-    columns = ("id", "n", "root", "after", "after_core")
+    columns = ("id", "n", "root", "after", "after_core", "left", "rank")
 
     def meet(small: DataFrame, large: DataFrame) -> DataFrame:
         small = small.where("core").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
         large = large.select("shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
         return small.join(large, "shingle").where(
-            (F.col("root_a") != F.col("root_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
+            (F.col("root_a") != F.col("root_b")) & (100 * F.col("n_a") >= percent * F.col("n_b")) & _can_reach("_a", "_b", percent)
             & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b")))))
 
     met = meet(marked.where("not main"), marked).unionByName(meet(marked.where("main"), marked.where("not main")))
-    rest = F.greatest("after_core_a", "after_b")
+    rest = F.least(F.greatest("after_core_a", "after_b"), "left_a", "left_b")
     return (met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
         F.count("*").alias("shared"), F.min(rest).alias("rest"), F.min(F.col("n_a") + F.col("n_b")).alias("sum"))
         .where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * F.col("sum")).select("a", "b"))
 
 
-def _across(postings: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Postings with their document's group, of those shingles that more than one group has."""
+def _across(postings: DataFrame, links: DataFrame | None, percent: int) -> DataFrame:
+    """Postings with their document's group, of those shingles that more than one group has.
+
+    ``rank`` counts a document's postings up to each.  Where these and all that
+    ``left`` says follow are too few for any partner, the posting goes.
+    """
     if links is not None:
         postings = postings.join(connect(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
     else:
@@ -267,7 +282,9 @@ def _across(postings: DataFrame, links: DataFrame | None) -> DataFrame:
     postings = stage(postings, "postings")
     several = stage(postings.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                     .where("low < high").select("shingle"), "open-shingles")
-    return stage(postings.join(several, "shingle"), "open-postings")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("left")))
+    return stage(postings.drop("rank").join(several, "shingle").withColumn("rank", rank)
+                 .where(100 * (F.col("rank") + F.col("left")) >= percent * F.col("n")), "open-postings")
 
 
 def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -291,7 +308,8 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     common = (members.select(*keep, F.size("rare").alias("before"), F.posexplode("common").alias("place", "shingle"))
               .withColumn("place", F.col("place") + F.col("before")).drop("before"))
     core = (F.col("place") < F.col("n") - F.col("after_core")).alias("core")
-    open_ = _across(rare.unionByName(common).select(*keep, "shingle", core), None)
+    left = (F.col("n") - F.col("place") - 1).alias("left")
+    open_ = _across(rare.unionByName(common).select(*keep, "shingle", core, left), None, percent)
 
     # Texts of the documents that may have partners; a repeated id is told apart by its text.
     wanted = classes.join(open_.select("id").distinct(), "id", "left_semi").select("id", "n", "bits", F.col("doc_id").alias("_id"), "key")
@@ -303,17 +321,18 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         # One partner for each document: of the documents that lead its shingles' lists, the one it shares most with.
         turn += 1
         leads = stage(open_.groupBy("shingle").agg(F.min(F.struct(
-            F.xxhash64("id", F.lit(turn)), "id", "n", "root")).alias("lead")).select("shingle", "lead.id", "lead.n", "lead.root"), "leads")
+            F.xxhash64("id", F.lit(turn)), "id", "n", "root", "left", "rank")).alias("lead")).select("shingle", "lead.*"), "leads")
         pairs = stage(_leading(open_, leads, percent), "pairs")
-        found = stage(_alike(pairs, texts, percent), "new-links")
+        found = stage(_alike(stage(_likely(pairs, texts, percent), "likely-pairs"), texts, percent), "new-links")
         tried, linked = pairs.count(), found.count()
         if linked:
             links = found if links is None else links.unionByName(found)
-            open_ = _across(open_.drop("root"), links)
+            open_ = _across(open_.drop("root"), links, percent)
         if linked * 10 <= tried:
             break
 
-    found = stage(_alike(stage(_remaining(open_, percent), "pairs"), texts, percent), "new-links")
+    pairs = stage(_likely(stage(_remaining(open_, percent), "pairs"), texts, percent), "likely-pairs")
+    found = stage(_alike(pairs, texts, percent), "new-links")
     links = found if links is None else links.unionByName(found)
 
     rooted = stage(classes.join(connect(links), "id", "left").withColumn("root", F.coalesce("root", "id")), "rooted")
