@@ -19,9 +19,13 @@ from tickforge.session import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter; label those that have no language yet."""
-    named = identify(docs).where(F.col("lang_pred") != UNDETERMINED)
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without a letter; label those that have no language yet.
+
+    Where no language could be learned, labels stay as they are.
+    """
+    named = identify(docs).where(F.col("text").rlike(r"\p{L}"))
+    known = F.nullif("lang_pred", F.lit(UNDETERMINED))
+    return named.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

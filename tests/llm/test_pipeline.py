@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline
+from tickforge.llm.language_id import held_out
 from tickforge.session import stage
 
 
@@ -26,3 +27,14 @@ def test_no_documents(spark):
     for name, apply in corpus_pipeline.STAGES:
         docs = apply(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_documents_stay_where_no_language_can_be_learned(spark):
+    ids = spark.range(100).withColumnRenamed("id", "doc_id")
+    kept_out = [r["doc_id"] for r in ids.where(held_out()).collect()][:2]
+    texts = ["some text", "un texte", None, "12 34 !?", ""]
+    for labels in ([None] * 5, ["en", None, "en", None, None]):
+        rows = list(zip([*kept_out, 201, 202, 203], texts, labels, "aabbb"))
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        got = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+        assert sorted(map(tuple, got)) == sorted(rows[:2])
