@@ -49,7 +49,7 @@ def test_mix_repeats_rows(spark):
     out = take_mix(docs)
     assert out.columns == docs.columns
     sized = docs.select("doc_id", "source", F.size(F.filter(F.split(F.coalesce("text", F.lit("")), " "), lambda w: w != "")).cast("long").alias("size"))
-    taken = {r["doc_id"]: r["taken"] for r in mix(sized, plan_mix(sized)).collect() if r["taken"]}
+    taken = {r["doc_id"]: r["taken"] for r in mix(sized, plan_mix(sized, whole=True)).collect() if r["taken"]}
     words = Counter()
     for r in out.collect():
         words[r["doc_id"]] += len(r["text"].split())
@@ -57,6 +57,20 @@ def test_mix_repeats_rows(spark):
     assert take_mix(docs.limit(0)).count() == 0
 
 
+def test_texts_stay_whole_and_land_nearest_the_target(spark):
+    rows = [(i, "a", f"text  {i}\n" + "word " * (i * 7 % 40)) for i in range(50)] + [(100, "b", "one\tlong  text " * 300), (101, "c", "x " * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    text, size = {r[0]: r[2] for r in rows}, {r[0]: len(r[2].split()) for r in rows}
+    words = {s: sum(size[r[0]] for r in rows if r[1] == s) for s in "abc"}
+    for weights in [(5, 2, 1), (1, 1, 9)]:
+        out = take_mix(docs, weights).collect()
+        assert all(r["text"] == text[r["doc_id"]] for r in out)
+        target = share_out(words, weights)
+        for s in "abc":
+            got = sum(size[r["doc_id"]] for r in out if r["source"] == s)
+            assert abs(got - target[s]) <= max(size[r[0]] for r in rows if r[1] == s) / 2
+
+
 def test_documents_table(spark, medium):
     source = spark.read.parquet(os.path.join(medium, "documents.parquet")).select("doc_id", "source")
     check(documents_mix(spark, medium).join(source, "doc_id").collect())

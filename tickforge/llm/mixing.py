@@ -8,10 +8,11 @@ the root of its convex dual's derivative, found by Newton steps whose sums Spark
 adds up over a table of distinct sizes.
 
 Rates become whole copies: every document gets the whole part, and further
-copies go out in a fixed random order until the source's target is reached.  The
-last document in that order gives only the words still missing.  All choices
-depend on a row's own values and one row of numbers per source, so a hot source
-needs no sorting and reruns agree.
+copies go out in a fixed random order until the source's target is reached.  Of the
+last document in that order only the words still missing count; where the texts
+themselves are taken, it goes out whole or not at all, whichever lands nearer the
+target.  All choices depend on a row's own values and one row of numbers per source,
+so a hot source needs no sorting and reruns agree.
 
 Null texts have no words and are never taken; a null source is a source of its
 own, last in order.  Rows that share an id and a size share their fate.  The
@@ -110,8 +111,11 @@ def balance(cells: DataFrame, sizes: dict, target: dict, most: float = MOST, rou
     return {s: (tilt[s], scale[s]) for s in scale}
 
 
-def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST) -> DataFrame:
-    """One row per source that fixes what is taken of every document (``doc_id, source, size``)."""
+def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST, whole: bool = False) -> DataFrame:
+    """One row per source that fixes what is taken of every document (``doc_id, source, size``).
+
+    With ``whole``, the last document of a source gives all its words or none.
+    """
     spark = sized.sparkSession
     cells = stage(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "source-sizes")
     sizes = {r["source"]: r["words"] for r in
@@ -143,7 +147,12 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: float =
             F.sum(F.when(F.col("order") < F.col("cut"), F.col("size")).otherwise(0)).alias("words"),
             F.min(F.when((F.col("order") >= F.col("cut")) & (F.col("order") <= 1), F.struct("order", "size"))).alias("next"))
             .collect())
-        part = {s: (n["order"], max(0, min(n["size"], round(target[s]) - base[s] - w))) for s, w, n in last if n}
+        part = {}
+        for s, words, n in last:
+            if n and whole:
+                part[s] = n["order"], n["size"] if 2 * (target[s] - base[s] - words) >= n["size"] else 0
+            elif n:
+                part[s] = n["order"], max(0, min(n["size"], round(target[s]) - base[s] - words))
     else:
         part = {}
     return table(part)
@@ -160,18 +169,12 @@ def mix(sized: DataFrame, plan: DataFrame, most: float = MOST) -> DataFrame:
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST) -> DataFrame:
-    """The mix itself: documents repeated as often as taken, with their own columns.
-
-    The part of a document that fills a source's target has single spaces between its words.
-    """
+    """The mix itself: whole documents, repeated as often as taken, with their own columns."""
     sized = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("doc"))
-    plan = plan_mix(stage(sized.drop("doc"), "sizes"), weights, most)
-    whole = F.array_repeat(F.lit(False), F.col("copies").cast("int"))
-    rows = mix(sized, plan, most).withColumn("cut", F.explode(
-        F.when(F.col("part") > 0, F.concat(whole, F.array(F.lit(True)))).otherwise(whole)))
-    words = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    text = F.when(F.col("cut"), F.array_join(F.slice(words, 1, F.col("part").cast("int")), " ")).otherwise(F.col("doc.text"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    plan = plan_mix(stage(sized.drop("doc"), "sizes"), weights, most, whole=True)
+    copies = F.col("copies") + (F.col("part") > 0).cast("long")
+    rows = mix(sized, plan, most).withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
+    return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def documents_mix(spark: SparkSession, root: str) -> DataFrame:
