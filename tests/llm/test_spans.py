@@ -67,6 +67,15 @@ def test_checksums_and_context():
     assert [s[0] for s in personal_data("bank account GB83 WEST 1234 5698 7654 32")] == ["iban"]
 
 
+def test_account_numbers_end_where_the_next_word_begins():
+    one, two, wrong = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "GB83 WEST 1234 5698 7654 32"
+    found = lambda t: [(t[a:b], score) for kind, a, b, score in personal_data(t) if kind == "iban"]
+    for text in [f"{one} 2024", f"{one} BIC WESTGB22", f"PO12 3456 {one}", f"{one} X"]:
+        assert found(text) == [(one, 0.8)]
+    assert found(f"{one} {two} {one} {two}") == [(one, 0.8), (two, 0.8)] * 2
+    assert found(f"iban {wrong} {one} AND") == [(wrong, 0.55), (one, 1.0)]
+
+
 def test_entropy_by_incremental_counts():
     def entropy(s):
         return -sum(n / len(s) * math.log2(n / len(s)) for n in Counter(s).values())

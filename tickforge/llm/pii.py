@@ -25,6 +25,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b")
+# Length of each country's account numbers.
+IBAN_LENGTH = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 "
+    "FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 "
+    "LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 "
+    "RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
 WORD = re.compile(r"[a-z]+")
 
 # Words near a span that speak for it or against it, by kind.
@@ -71,6 +77,42 @@ def emails(text: str):
             free = domain.end()
 
 
+def _ends(groups: str) -> list[int]:
+    """Where an account number at the start of ``groups`` can end: at its country's length, else after any group."""
+    ends, length = {}, 0
+    for group in re.finditer("[^ ]+", groups):
+        length += len(group[0])
+        if length >= 15:
+            ends[length] = group.end()
+    own = ends.get(IBAN_LENGTH.get(groups[:2]))
+    if own:
+        return [own]
+    return [len(groups)] if groups[:2] in IBAN_LENGTH else [*ends.values()][::-1]
+
+
+def accounts(text: str):
+    """Start and end of each account number, and whether its checksum holds.
+
+    The search goes on right behind a confirmed number; one that fails ends before the next confirmed one.
+    """
+    at, doubt = 0, None
+    while m := IBAN.search(text, at):
+        start, ends = m.start(), _ends(m[0])
+        end = next((e for e in ends if mod97(m[0][:e].replace(" ", ""))), 0)
+        if doubt and (end or start > doubt[1]):
+            last = min(doubt[1], start - 1)
+            if len(text[doubt[0]:last].replace(" ", "")) >= 15:
+                yield doubt[0], last, False
+            doubt = None
+        if end:
+            yield start, start + end, True
+        elif not doubt:
+            doubt = start, start + ends[0]
+        at = start + (end or 1)
+    if doubt:
+        yield *doubt, False
+
+
 def _scored(text: str, kind: str, start: int, end: int, prior: float) -> Span:
     near = set(WORD.findall(text[max(0, start - WINDOW):start].lower()))
     score = prior + 0.2 * bool(near & FOR[kind]) - 0.3 * bool(near & AGAINST[kind])
@@ -88,12 +130,10 @@ def personal_data(text: str) -> list[Span]:
                 found.append(("card", *m.span()))
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
     spans = [_scored(text, *f, PRIOR[f[0]]) for f in found]
-    for m in IBAN.finditer(text):
-        number = m[0].replace(" ", "")
-        if len(number) >= 15:
-            span = _scored(text, "iban", *m.span(), PRIOR["iban"] if mod97(number) else UNCONFIRMED)
-            if span[3] >= LEAST:
-                spans.append(span)
+    for start, end, sure in accounts(text):
+        span = _scored(text, "iban", start, end, PRIOR["iban"] if sure else UNCONFIRMED)
+        if span[3] >= LEAST:
+            spans.append(span)
     return spans
 
 
