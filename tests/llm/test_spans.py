@@ -87,7 +87,9 @@ def test_entropy_by_incremental_counts():
 def test_random_strings_and_the_allow_list():
     kinds = lambda t: [s[0] for s in secrets(t)]
     assert kinds("key x9Kq2LmZp0Wv7RtYb3Nc8 end") == ["random"]
-    for harmless in ["internationalisation-of-everything", "123e4567-e89b-12d3-a456-426614174000", "a" * 40, "1" * 60,
+    for key in ["qXzRtBvKpLmNwYhGdFsJcAeUoIiTyPrQ", "qXzRtBvK/pLmNwYhG+dFsJcAeUoIiTyPrQ=="]:
+        assert kinds(key) == ["random"]
+    for harmless in ["internationalisation-of-everything", "SOME_LONG_NAME/With-Words_joined==", "123e4567-e89b-12d3-a456-426614174000", "a" * 40, "1" * 60,
                      "example9Kq2LmZp0Wv7RtYb3Nc8", "Donaudampfschifffahrtsgesellschaft"]:
         assert kinds(harmless) in ([], ["hex"])
 

@@ -37,7 +37,8 @@ CLASSES = (
 )
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
-    re.compile(r"[A-Za-z]+([-_/=+]+[A-Za-z]+)*[-_/=+]*"),  # words joined by signs
+    # Words in small, capital or capitalised letters, joined by signs.
+    re.compile(r"([A-Z]?[a-z]+|[A-Z]+)([-_/=+]+([A-Z]?[a-z]+|[A-Z]+))*[-_/=+]*"),
     re.compile(r"(.)\1*"),  # one character repeated
     re.compile(r".*(example|sample|placeholder|changeme|xxxx).*", re.IGNORECASE),
 )
