@@ -8,9 +8,9 @@ words, weighted with its occurrences.  Only edges are counted:
 1. Words and pairs of neighbours are counted first, pairs in a fixed number of hash
    buckets.  A phrase can't be frequent if a word or pair in it is rare, so an edge
    ends there as it does at the end of its piece.
-2. Edges are counted once, each with its first words up to ``longest``.  A shorter
-   phrase has the flow out of its node: the weights of all edges that begin with it,
-   those cut short by the end of a piece included.
+2. Edges are counted for a few million characters at a time.  A shorter phrase has the
+   flow out of its node: the weights of all edges that begin with it, those cut short by
+   the end of a piece included.  Only these flows are shuffled and added up.
 3. Where a whole node flows into one longer phrase, the path is unary: the node is
    compacted into that phrase and isn't reported itself.
 4. A phrase scores by its weakest cut in two, ``1000 * a * n / (l * r)`` rounded down.
@@ -103,6 +103,7 @@ def _links(found: Places, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return first, pair_buckets(name[found.at[first]], name[found.at[first + 1]])
 
 
+HELD = 500_000
 COUNTS = "lang string, phrase string, n long"
 
 
@@ -110,6 +111,27 @@ def _counts(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
 
 
+def merged(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up counts ``n`` of equal keys before they leave a task, as far as ``HELD`` rows allow."""
+    held = []
+    for batch in counts:
+        held.append(batch)
+        if sum(b.num_rows for b in held) > HELD:
+            held = _added(held)
+            if sum(b.num_rows for b in held) > HELD // 2:
+                yield from held
+                held = []
+    yield from _added(held)
+
+
+def _added(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not held:
+        return []
+    table = pa.Table.from_batches(held)
+    keys = [c for c in table.column_names if c != "n"]
+    return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).to_batches()
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``lang, word, n`` for all words of ``docs``."""
     def count(batches):
@@ -118,38 +140,36 @@ def count_words(docs: DataFrame) -> DataFrame:
             some = np.flatnonzero(n)
             yield _counts(found.lang, found.words.take(pa.array(some)), n[some])
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", F.col("phrase").alias("word")).agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(lambda batches: merged(count(batches)), COUNTS).groupBy("lang", F.col("phrase").alias("word")).agg(F.sum("n").alias("n"))
 
 
-def edges(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, n``: for each place the frequent words from there on, up to ``longest``; two at least."""
-    def count(batches):
-        for found in places(batches):
-            first, bucket = _links(found, words)
-            linked = np.zeros(len(found.at) + longest, bool)
-            linked[first[_has(pairs, bucket)]] = True
-            start = np.flatnonzero(linked)
-            if not len(start):
-                continue
-            # Equal runs get equal names, one word longer each time.
-            name, goes_on, columns = found.at[start], np.ones(len(start), bool), [found.at[start]]
-            for i in range(1, longest):
-                goes_on = goes_on & linked[start + i - 1]
-                word = np.where(goes_on, found.at[np.minimum(start + i, len(found.at) - 1)], -1)
-                columns.append(word)
-                _, one, name, n = np.unique(name * (len(found.words) + 1) + word + 1, return_index=True, return_inverse=True, return_counts=True)
-            texts = [found.words.take(pa.array(c[one], mask=c[one] < 0)) for c in columns]
-            yield _counts(found.lang, pc.binary_join_element_wise(*texts, " ", null_handling="skip"), n)
-
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def node_flow(edges: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``lang, phrase, a`` for all phrases of two words or more that begin edges ``min_count`` times."""
-    words = F.split("phrase", " ")
-    begins = F.transform(F.sequence(F.lit(2), F.size(words)), lambda k: F.array_join(F.slice(words, 1, k), " "))
-    return (edges.select("lang", "n", F.explode(begins).alias("phrase")).groupBy("lang", "phrase")
-            .agg(F.sum("n").alias("a")).where(F.col("a") >= min_count))
+def edges(found: Places, linked: np.ndarray, longest: int = LONGEST) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The different edges of some places: where one begins, how often it occurs, and for each length the name of its first words.
+
+    ``linked`` are the places whose word belongs together with the next one.  An edge goes
+    on to ``longest`` words or the last linked one; beyond that its names are -1.
+    """
+    more = np.zeros(len(found.at) + longest, bool)
+    more[linked] = True
+    name, goes_on, names = found.at[linked], np.ones(len(linked), bool), []
+    for i in range(1, longest):
+        goes_on = goes_on & more[linked + i - 1]
+        word = np.where(goes_on, found.at[np.minimum(linked + i, len(found.at) - 1)], -1)
+        name = np.unique(name * (len(found.words) + 1) + word + 1, return_inverse=True)[1]
+        names.append(np.where(goes_on, name, -1))
+    _, one, n = np.unique(name, return_index=True, return_counts=True)
+    return linked[one], n, [x[one] for x in names]
+
+
+def node_flow(found: Places, linked: np.ndarray, longest: int = LONGEST) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, n`` for phrases of two words or more: the weights of all edges that begin with them."""
+    start, n, names = edges(found, linked, longest)
+    for size, name in enumerate(names, 2):
+        some = name >= 0
+        _, one, node = np.unique(name[some], return_index=True, return_inverse=True)
+        at = start[some][one]
+        words = [found.words.take(pa.array(found.at[at + i])) for i in range(size)]
+        yield _counts(found.lang, pc.binary_join_element_wise(*words, " "), np.bincount(node, n[some], len(at)).astype(np.int64))
 
 
 def compacted(phrases: DataFrame) -> DataFrame:
@@ -182,9 +202,16 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
             bucket, n = np.unique(bucket, return_counts=True)
             yield pa.RecordBatch.from_pydict({"bucket": bucket, "n": n})
 
-    bonds = _bits(docs.mapInArrow(pairs, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    bonds = _bits(docs.mapInArrow(lambda batches: merged(pairs(batches)), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
                   .where(F.col("n") >= min_count))
-    found = stage(node_flow(edges(docs, frequent, bonds, longest), min_count), "phrases")
+
+    def flow(batches):
+        for found in places(batches):
+            first, bucket = _links(found, frequent)
+            yield from node_flow(found, first[_has(bonds, bucket)], longest)
+
+    found = stage(docs.mapInArrow(lambda batches: merged(flow(batches)), COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+                  .where(F.col("a") >= min_count), "phrases")
 
     counts = often.select("lang", F.col("word").alias("part"), F.col("n").alias("f")).unionByName(
         found.select("lang", F.col("phrase").alias("part"), F.col("a").alias("f")))
