@@ -189,12 +189,17 @@ def market_making_targets(stats: DataFrame, as_of: dt.datetime = MM_AS_OF) -> Da
                         target(bbo + 5, "month_bbo_snapshots").alias("day_bbo"))
 
 
-def market_making_alerts(polls: DataFrame) -> DataFrame:
-    """Per market and UTC day: alert when the last three distinct readings rise in both deep and BBO."""
+def market_making_readings(polls: DataFrame) -> DataFrame:
+    """Deep and BBO figures of every market in every successful day-statistics poll."""
     r = successful_polls(polls, "mm_stats_day").select(
         "poll_id", "poll_time", F.to_date("poll_time").alias("day"), F.explode("result").alias("s"))
-    r = r.select("poll_id", "poll_time", "day", F.col("s.market").alias("market"),
-                 F.col("s.nearBboFractionPassed").alias("deep"), F.col("s.atBboFractionPassed").alias("bbo"))
+    return r.select("poll_id", "poll_time", "day", F.col("s.market").alias("market"),
+                    F.col("s.nearBboFractionPassed").alias("deep"), F.col("s.atBboFractionPassed").alias("bbo"))
+
+
+def market_making_alerts(polls: DataFrame) -> DataFrame:
+    """Per market and UTC day: alert when the last three distinct readings rise in both deep and BBO."""
+    r = market_making_readings(polls)
     w = Window.partitionBy("market", "day").orderBy("poll_time", "poll_id")
     same = (F.col("deep").eqNullSafe(F.lag("deep").over(w)) & F.col("bbo").eqNullSafe(F.lag("bbo").over(w)))
     kept = r.withColumn("_dup", F.coalesce(same, F.lit(False))).where(~F.col("_dup"))
