@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickforge.functions.json_text import parse_whole
 from tickforge.functions.symbols import contract_calendar, map_instruments
 from tickforge.sources.tables import read_table
 
@@ -400,9 +401,10 @@ def to_envelopes(snapshot: DataFrame) -> DataFrame:
 
 
 def latest_by_channel(polls: DataFrame) -> DataFrame:
-    """Newest successful, parseable payload of every ``public:<endpoint>:<subaccount>`` channel."""
-    ok = F.get_json_object("payload", "$.success") == "true"
-    env = polls.where(F.coalesce(ok, F.lit(False))).select(
+    """Newest valid payload of every ``public:<endpoint>:<subaccount>`` channel; those that report a failure are skipped."""
+    body = parse_whole("payload")
+    failed = F.coalesce(F.try_variant_get(body, "$.success", "boolean") == F.lit(False), F.lit(False))
+    env = polls.where(body.isNotNull() & ~failed).select(
         F.concat(F.lit("public:"), F.col("endpoint"), F.lit(":"), F.col("subaccount")).alias("channel"),
         F.col("poll_time").alias("time"), "poll_id", "payload")
     last = env.groupBy("channel").agg(F.max_by(F.struct("time", "poll_id", "payload"),

@@ -54,6 +54,8 @@ SCHEMAS: dict[str, str] = {
         "subaccount STRING"),
     "fix_messages": (
         "session STRING, direction INT, seq_no BIGINT, recv_time TIMESTAMP, raw STRING"),
+    "venue_messages": (
+        "message_id BIGINT, recv_time TIMESTAMP, exchange STRING, connection STRING, raw STRING"),
 }
 
 

@@ -146,6 +146,25 @@ def stream_book(deltas: DataFrame, trades: DataFrame, store: str, checkpoint: st
     return keep_revisions(both, labelled, INSTRUMENT, store, checkpoint, available_now)
 
 
+# The dashboard's cache.
+
+def stream_channel_cache(polls: DataFrame, store: str, checkpoint: str, available_now: bool = True):
+    """Keep the newest valid payload of every public channel; ``cached_channels`` reads it.
+
+    Spark's aggregation state holds one payload per channel, so a late, older one changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(store)
+    return _start(A.latest_by_channel(polls).writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def cached_channels(spark: SparkSession, store: str) -> DataFrame:
+    """The current payload of every channel."""
+    changes = spark.read.parquet(store)
+    newest = changes.groupBy("channel").agg(F.max_by(F.struct("time", "poll_id", "payload"), F.struct("time", "poll_id")).alias("p"))
+    return newest.select("channel", "p.*")
+
+
 # Latency reports of newly landed logs.
 
 def latency_stream(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True):
