@@ -481,6 +481,22 @@ def hedge_orders(requests: DataFrame, markets: DataFrame, polls: DataFrame, limi
         F.when(final_reason.isNull(), "ioc").alias("time_in_force"))
 
 
+def hedge_retries(requests: DataFrame, markets: DataFrame, polls: DataFrame, wait: int = 60, limit: float = 5000.0) -> DataFrame:
+    """The second try of each hedge request that the position limit refused, ``wait`` seconds after it came in.
+
+    The retry is decided like the request itself, by the position held at that time.
+    """
+    refused = hedge_orders(requests, markets, polls, limit).where(F.col("reason") == "notional_limit").select(
+        "stream_id", F.col("notional").alias("first_notional"))
+    later = F.col("received_time") + F.make_dt_interval(secs=F.lit(wait))
+    again = hedge_orders(requests.join(refused, "stream_id", "left_semi").withColumn("received_time", later), markets, polls, limit)
+    passed = F.col("status") == "intent"
+    return again.join(refused, "stream_id").select(
+        "stream_id", F.col("received_time").alias("retry_time"), "subaccount", "market", "first_notional",
+        F.col("notional").alias("retry_notional"), "signed_size", F.when(passed, "intent").otherwise("failed").alias("status"),
+        "order_type", "time_in_force")
+
+
 # Spot positions from balances.
 
 def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _start(df_writer, checkpoint: str, available_now: bool = True):
     return w.start()
 
 
-def _append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
+def append_new(batch: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose keys the store at ``path`` does not hold yet."""
     from pyspark.sql.utils import AnalysisException
     try:
@@ -110,7 +110,7 @@ def stream_trades(trades: DataFrame, store: str, checkpoint: str, available_now:
     def write(batch: DataFrame, batch_id: int) -> None:
         t = trade_identity(batch)
         first = t.groupBy("exchange", "id").agg(F.min_by(F.struct(*t.columns), "seq").alias("r")).select("r.*")
-        _append_new(first, store, ["exchange", "id"])
+        append_new(first, store, ["exchange", "id"])
     return _start(trades.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
@@ -180,5 +180,5 @@ def hedge_stream(requests: DataFrame, markets: DataFrame, polls: DataFrame, tabl
                  available_now: bool = True):
     """Process each batch of hedge requests once: intents and reject reasons, keyed by stream id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _append_new(A.hedge_orders(batch, markets, polls), table, ["stream_id"])
+        append_new(A.hedge_orders(batch, markets, polls), table, ["stream_id"])
     return _start(requests.writeStream.foreachBatch(write), checkpoint, available_now)
