@@ -22,12 +22,12 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from tickforge.plans.accounts import market_making_readings
 from tickforge.session import ship_package
+from tickforge.streaming.streams import use_rocksdb
 
 SECOND = 1_000_000
 DAY = 86_400 * SECOND
 ALERT = ("kind string, market string, alert_time timestamp, last_close_time timestamp, seconds_late double, "
          "deep double, bbo double")
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class IdleMarket(StatefulProcessor):
@@ -153,7 +153,7 @@ def alerts_stream(updates: DataFrame, polls: DataFrame, watched: DataFrame, stor
     """Write both kinds of alerts below ``store`` as they are raised; ``raised_alerts`` reads them."""
     spark = updates.sparkSession
     ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    use_rocksdb(spark)
     out = []
     for name, alerts in {"idle": idle_alerts(updates, watched), "market_making": market_making_alerts(polls)}.items():
         writer = alerts.writeStream.format("parquet").option("path", f"{store}/{name}").option("checkpointLocation", f"{checkpoint}/{name}")

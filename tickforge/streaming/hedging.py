@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from tickforge.plans.accounts import hedge_retries
 from tickforge.session import ship_package
-from tickforge.streaming.alerts import STATE_STORE
-from tickforge.streaming.streams import append_new
+from tickforge.streaming.streams import append_new, use_rocksdb
 
 REQUEST = "received long, symbol string, size string, side string, subaccount string"
 REMEMBER = 7 * 86_400_000  # milliseconds for which a request id is known as retried
@@ -67,7 +66,7 @@ def hedge_retry_stream(requests: DataFrame, markets: DataFrame, polls: DataFrame
     """
     spark = requests.sparkSession
     ship_package(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    use_rocksdb(spark)
     rows = requests.withColumn("received", F.unix_micros("received_time")).select("stream_id", "received", "symbol", "size", "side", "subaccount")
     # After a restart, timers only come due in a batch.  The clock's rows start one; none of them is kept.
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load().where("value < 0")

@@ -15,7 +15,7 @@ trigger (``availableNow`` for catch-up runs) and the checkpoint folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,12 @@ INSTRUMENT = ["exchange", "symbol"]
 KEY_BUCKETS = 32
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of queries started from here on on disk, so that it may outgrow the executors' memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _start(df_writer, checkpoint: str, available_now: bool = True):
     w = df_writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -146,6 +152,33 @@ def stream_book(deltas: DataFrame, trades: DataFrame, store: str, checkpoint: st
     return keep_revisions(both, labelled, INSTRUMENT, store, checkpoint, available_now)
 
 
+# Tickers kept current.
+
+def stream_tickers(trades: DataFrame, store: str, checkpoint: str, periods: Sequence[int] = (14400, 86400),
+                   late: str = "30 days", available_now: bool = True):
+    """Keep the period tickers of the trade stream; ``current_tickers`` reads them.
+
+    State holds one partial ticker per window (first and last trade, extremes, exact
+    sums), so a late trade corrects its own window and no history is read again.  A trade
+    counts once; its id is remembered until the stream is ``late`` past it, and trades
+    that come later than that are left out.
+    """
+    use_rocksdb(trades.sparkSession)
+    once = trades.withWatermark("time", late).dropDuplicates(["exchange", "trade_id", "time"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(store)
+    return _start(B.period_ticker(once, periods).writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def current_tickers(spark: SparkSession, store: str) -> DataFrame:
+    """The latest state of every window."""
+    changes = spark.read.parquet(store)
+    keys = [*INSTRUMENT, "period", "window_start"]
+    figures = [c for c in changes.columns if c not in (*keys, "batch")]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*figures), "batch").alias("t")).select(*keys, "t.*")
+
+
 # The dashboard's cache.
 
 def stream_channel_cache(polls: DataFrame, store: str, checkpoint: str, available_now: bool = True):
