@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tickforge.operators.bars import period_ticker
-from tickforge.plans.accounts import merge_positions, nine_significant
+from tickforge.plans.accounts import merge_positions, nine_significant, running_position
 from tickforge.plans.instruments import normalize_prices
 
 T0 = dt.datetime(2025, 2, 3, 12)
@@ -41,3 +41,13 @@ def test_ticker_of_very_large_sizes(spark):
                                    "exchange string, symbol string, time timestamp, seq long, price double, size double")
     r = period_ticker(trades, [86400]).first()
     assert (r["base_volume"], r["quote_volume"]) == (30000000001.01, 60000000002.52)
+
+
+def test_notional_starts_anew_after_a_flat(spark):
+    """Three very large round trips leave nothing behind in the notional of a small fill."""
+    # Fills made up for the test.
+    trips = [("buy", 123456789.123, 98765.4321), ("sell", 98765.43, 98765.4321)] * 3 + [("buy", 0.01, 0.5), ("buy", 0.02, 0.25)]
+    rows = [(i, f"2025-02-03T{i:02d}:30:00+00:00", "a", "X", p, s, side) for i, (side, p, s) in enumerate(trips)]
+    fills = spark.createDataFrame(rows, "fill_id long, time string, subaccount string, market string, price double, size double, side string")
+    got = {r["fill_id"]: (float(r["net_size"]), r["notional"], r["avg_price"]) for r in running_position(fills).collect()}
+    assert got[5] == (0.0, 0.0, 0.0) and got[6] == (0.5, 0.005, 0.01) and got[7] == (0.75, 0.01, 0.01 / 0.75)

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.scan import ScanState, carry_forward, keyed_scan, neighbour, running_index, running_total
+from tickforge.operators.scan import ScanState, carry_forward, keyed_scan, neighbour, running_index, running_total, segmented_total
 
 
 def frame(spark, n=3000, keys=3, seed=7):
@@ -81,3 +81,16 @@ def test_keyed_scan_keeps_state_across_batches(spark):
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     exp = {(r.k, r.o): r.e for r in df.withColumn("e", F.sum(F.coalesce("v", F.lit(0))).over(w)).collect()}
     assert got == exp
+
+
+def test_segmented_total_equals_plain_walk(spark):
+    rnd = random.Random(12)
+    rows = [(rnd.choice([None, "a", "b"]), i, rnd.choice([None, rnd.randrange(50)]), rnd.random() < rnd.choice([0.001, 0.3])) for i in range(2000)]
+    total, want = {}, {}
+    for k, o, v, end in rows:
+        want[o] = total[k] = total.get(k, 0) + (v or 0)
+        total[k] = 0 if end else total[k]
+    df = spark.createDataFrame(rows, "k string, o bigint, v int, e boolean")
+    for width in (7, 61, 5000):
+        got = segmented_total(df, ["k"], ["o"], F.col("v"), F.col("e"), F.expr(f"o div {width}"), "s")
+        assert {r.o: r.s for r in got.collect()} == want

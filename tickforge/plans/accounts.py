@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.json_text import parse_whole
 from tickforge.functions.symbols import contract_calendar, map_instruments
+from tickforge.session import materialize
 from tickforge.sources.tables import read_table
 
 POSITION = ("future string, side string, entryPrice double, netSize double, openSize double, size double, "
@@ -255,25 +256,23 @@ def unique_fills(fills: DataFrame) -> DataFrame:
 def running_position(fills: DataFrame) -> DataFrame:
     """Net size (exact decimal), signed notional and average price after every fill.
 
-    Both sums restart after the position is exactly flat.  The decimal
-    running size is flat exactly at those rows, so the notional since the
-    last flat is the running notional minus its value at that flat row.
-    Running sums and the carry of the flat mark are split by hour buckets,
-    so one busy account and market does not land in a single task.
+    The notional starts anew after each fill that leaves the position exactly
+    flat.  Running sums are split by hour buckets, so one busy account and
+    market does not land in a single task.  The net sizes are stored once,
+    as they tell where the second pass starts anew.
     """
-    from tickforge.operators.scan import carry_forward, running_total
+    from tickforge.operators.scan import running_total, segmented_total
 
-    f = unique_fills(fills)
     sign = F.when(F.col("side") == "buy", 1).when(F.col("side") == "sell", -1).otherwise(0)
     key = ["subaccount", "market"]
     order = ["ts", "fill_id"]
     bucket = F.expr("unix_micros(ts) div 3600000000")
-    x = f.withColumn("signed", (sign * F.col("size").cast("decimal(38,8)")).cast("decimal(38,8)"))
-    x = running_total(x, key, order, F.col("signed"), bucket, "net")
-    x = running_total(x, key, order, F.col("price") * F.col("signed").cast("double"), bucket, "cum_notional")
+    x = unique_fills(fills).select("fill_id", *key, "ts", "price",
+                                   (sign * F.col("size").cast("decimal(38,8)")).cast("decimal(38,8)").alias("signed"))
+    x = materialize(running_total(x, key, order, F.col("signed"), bucket, "net"))
     flat = F.col("net") == 0
-    x = carry_forward(x, key, order, F.when(flat, F.col("cum_notional")), "at_flat", bucket)
-    notional = F.col("cum_notional") - F.coalesce(F.col("at_flat"), F.lit(0.0))
+    x = segmented_total(x, key, order, F.col("price") * F.col("signed").cast("double"), flat, bucket, "notional")
+    notional = F.col("notional")
     return x.select("fill_id", "subaccount", "market", F.col("net").cast("decimal(38,8)").alias("net_size"),
                     F.when(flat, 0.0).otherwise(notional).alias("notional"),
                     F.when(flat, 0.0).otherwise(notional / F.col("net").cast("double")).alias("avg_price"),
