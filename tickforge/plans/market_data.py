@@ -108,6 +108,19 @@ def filter_session_job(spark: SparkSession, root: str, open_s: int = 9 * 3600 +
     return kept.select(*read_table(spark, root, "trades").columns)
 
 
+def flag_liquidations(trades: DataFrame, liquidations: DataFrame) -> DataFrame:
+    """``trades`` (one per exchange and id) with whether their id is on their instrument-day's list.
+
+    ``liquidations`` has ``exchange, symbol, day, trade_id``; repeats change nothing, and a
+    venue without a list has no liquidations.
+    """
+    listed = liquidations.select("exchange", "symbol", "day", "trade_id").distinct().withColumn("_listed", F.lit(True))
+    once = feat.unique_trades(trades).withColumn("day", F.to_date("time"))
+    flagged = once.join(listed, ["exchange", "symbol", "day", "trade_id"], "left")
+    return flagged.select("exchange", "trade_id", "symbol", "time", "price", "size", "side",
+                          F.coalesce("_listed", F.lit(False)).alias("liquidation"))
+
+
 def archive_rows(deltas: DataFrame, trades: DataFrame, depth: int = 20) -> DataFrame:
     """The top ``depth`` levels after every book message and every trade, interleaved by seq."""
     rows = BK.replay_book(deltas, depth=depth, trades=trades.select("exchange", "symbol", "seq", "time"))
