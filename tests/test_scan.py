@@ -86,11 +86,14 @@ def test_keyed_scan_keeps_state_across_batches(spark):
 def test_segmented_total_equals_plain_walk(spark):
     rnd = random.Random(12)
     rows = [(rnd.choice([None, "a", "b"]), i, rnd.choice([None, rnd.randrange(50)]), rnd.random() < rnd.choice([0.001, 0.3])) for i in range(2000)]
-    total, want = {}, {}
-    for k, o, v, end in rows:
-        want[o] = total[k] = total.get(k, 0) + (v or 0)
-        total[k] = 0 if end else total[k]
+    total, anew, want = {}, {}, {}
+    for k, o, v, cut in rows:
+        anew[k] = (0 if cut else anew.get(k, 0)) + (v or 0)
+        total[k] = total.get(k, 0) + (v or 0)
+        want[o] = (total[k], anew[k])
+        total[k] = 0 if cut else total[k]
     df = spark.createDataFrame(rows, "k string, o bigint, v int, e boolean")
     for width in (7, 61, 5000):
         got = segmented_total(df, ["k"], ["o"], F.col("v"), F.col("e"), F.expr(f"o div {width}"), "s")
-        assert {r.o: r.s for r in got.collect()} == want
+        got = segmented_total(got, ["k"], ["o"], F.col("v"), F.col("e"), F.expr(f"o div {width}"), "a", after=False)
+        assert {r.o: (r.s, r.a) for r in got.collect()} == want

@@ -215,24 +215,26 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             .drop("_bkt", "_val", "_in", "_off"))
 
 
-def segmented_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, ends: Column,
-                    bucket: Column, out: str) -> DataFrame:
-    """Running sum of ``value`` per key in ``order`` that starts anew after each row where ``ends`` holds.
+def segmented_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, cut: Column,
+                    bucket: Column, out: str, after: bool = True) -> DataFrame:
+    """Running sum of ``value`` per key in ``order`` that starts anew after each row where ``cut`` holds.
+
+    With ``after`` unset it starts anew with that row itself.
 
     A stretch between two such rows is summed on its own, so nothing of earlier
     stretches is left in floating-point sums.  Each bucket hands on its sum since
-    its last end, and whether it has one; these pairs combine over a table with
+    its last cut, and whether it has one; these pairs combine over a table with
     one row per (key, bucket), like :func:`running_total`.
     """
     keys = list(keys)
-    x = df.withColumns({"_bkt": bucket, "_val": value, "_end": F.coalesce(ends, F.lit(False))})
+    x = df.withColumns({"_bkt": bucket, "_val": value, "_end": F.coalesce(cut, F.lit(False))})
     rows = Window.partitionBy(*keys, "_bkt").orderBy(*order)
-    before = rows.rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.rowsBetween(Window.unboundedPreceding, -1 if after else 0)
     x = x.withColumn("_seg", F.coalesce(F.sum(F.col("_end").cast("long")).over(before), F.lit(0)))
     stretch = Window.partitionBy(*keys, "_bkt", "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0).cast(x.schema["_val"].dataType)
     x = x.withColumn("_in", F.coalesce(F.sum("_val").over(stretch), zero))
-    handed = F.when(F.col("_end"), zero).otherwise(F.col("_in"))
+    handed = F.when(F.col("_end") & F.lit(after), zero).otherwise(F.col("_in"))
     tails = x.groupBy(*keys, "_bkt").agg(F.max_by(handed, F.struct(*order)).alias("_tail"), F.max("_end").alias("_cut"))
     buckets = Window.partitionBy(*keys).orderBy("_bkt")
     tails = tails.withColumn("_run", F.sum(F.col("_cut").cast("long")).over(buckets))

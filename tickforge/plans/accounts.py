@@ -505,7 +505,7 @@ def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:
     sign of the drift, and avg_price = the unweighted mean price of the coin's
     spot fills since the fill side last flipped, as of the poll.
     """
-    from tickforge.operators.scan import carry_forward, running_total
+    from tickforge.operators.scan import carry_forward, segmented_total
 
     keys, order, day = ["subaccount", "coin"], ["ts", "fill_id"], F.to_date("ts")
     bal = successful_polls(polls, "balances").select("subaccount", "poll_time", "poll_id",
@@ -513,17 +513,16 @@ def balance_position(polls: DataFrame, fills: DataFrame) -> DataFrame:
     bal = bal.select("subaccount", "poll_time", "poll_id", F.col("b.coin").alias("coin"),
                      F.coalesce("b.total", F.lit(0.0)).alias("total"))
     start = bal.groupBy(*keys).agg(F.min_by("total", F.struct("poll_time", "poll_id")).alias("start"))
-    bal = bal.join(start, keys)
+    bal = materialize(bal.join(start, keys))
     f = unique_fills(fills).where(F.col("market").rlike("[/_]")).select(
         "subaccount", F.regexp_extract("market", r"^([^/_]+)", 1).alias("coin"), "ts", "fill_id", "price", "side")
-    # A run of same-side fills is a segment; its running mean price is a
-    # running sum over count per segment.  All running values are split by day
-    # buckets, so a busy account and coin is not one task.
-    f = carry_forward(f, keys, order, F.struct("side"), "_prev", day, inclusive=False)
+    # Sums and counts start anew where the side flips.  All running values are
+    # split by day buckets, so a busy account and coin is not one task, and stored
+    # once between steps, as each step reads its input for rows and for buckets.
+    f = materialize(carry_forward(f, keys, order, F.struct("side"), "_prev", day, inclusive=False))
     flip = F.coalesce(F.col("side") != F.col("_prev.side"), F.lit(True))
-    f = running_total(f, keys, order, flip.cast("long"), day, "_seg")
-    f = running_total(f, [*keys, "_seg"], order, F.coalesce("price", F.lit(0.0)), day, "_psum")
-    f = running_total(f, [*keys, "_seg"], order, F.col("price").isNotNull().cast("long"), day, "_pn")
+    f = materialize(segmented_total(f, keys, order, F.coalesce("price", F.lit(0.0)), flip, day, "_psum", after=False))
+    f = materialize(segmented_total(f, keys, order, F.col("price").isNotNull().cast("long"), flip, day, "_pn", after=False))
     f = f.withColumn("_avg", F.when(F.col("_pn") > 0, F.col("_psum") / F.col("_pn")))
     marks = f.select("subaccount", "coin", F.col("ts").alias("t"), F.lit(0).alias("_poll"), "_avg",
                      F.lit(None).cast("long").alias("poll_id"))
