@@ -2,7 +2,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from tickforge.plans import accounts as AC
 from tickforge.plans import features as feat
+from tickforge.plans import instruments as IN
 from tickforge.plans import market_data as MD
 from tickforge.plans import orderlog as OL
 from tickforge.sources.tables import read_table
@@ -49,3 +51,55 @@ def test_scans_read_only_the_columns_they_use(spark, small):
     plan = feat.book_features(feat.book_raw_to_intermediate(read_table(spark, small, "book_snapshots"),
                                                             since=None))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+def _files(folder):
+    """Data files below ``folder`` with the time they were written."""
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, fs in os.walk(folder) for f in fs if f.startswith("part-")}
+
+
+def test_layers_replace_only_the_days_they_touch(spark, small, scratch):
+    books, trades = read_table(spark, small, "book_snapshots"), read_table(spark, small, "trades")
+    early = F.dayofmonth("time") < 10
+    intermediate, features = f"{scratch}/intermediate", f"{scratch}/features"
+    feat.load_intermediate(books.where(early), intermediate, "initial")
+    feat.load_trade_features(trades.where(early), features, widths=[60])
+    before = _files(scratch)
+    start = feat.load_intermediate(books, intermediate, "delta")
+    feat.load_trade_features(trades.where(~early), features, widths=[60])
+    old = lambda path: "/features/" in path or int(path.split("day=")[1].split("/")[0]) < start.day
+    after = _files(scratch)
+    assert start.year == 2025 and all(after.get(f) == t for f, t in before.items() if old(f))
+    rows = lambda df: sorted(map(str, df.select(*sorted(df.columns)).collect()))
+    assert rows(spark.read.parquet(intermediate)) == rows(feat.book_raw_to_intermediate(books))
+    assert rows(spark.read.parquet(features)) == rows(feat.trade_features(trades, [60]))
+
+
+def test_clean_logs_and_quarantine_per_file(spark, small, scratch):
+    lines = read_table(spark, small, "order_log_lines")
+    clean, rejected = OL.clean_order_log(lines), OL.quarantine_order_log(lines)
+    OL.write_clean_logs(clean, f"{scratch}/clean")
+    OL.write_quarantine(rejected, f"{scratch}/bad")
+    before = _files(scratch)
+    one = clean.first()["file"]
+    OL.write_clean_logs(clean.where(F.col("file") == one), f"{scratch}/clean")
+    after = _files(scratch)
+    changed = {f for f in before if f not in after}
+    assert changed and all(one.split("/")[-1] in f for f in changed)
+    assert spark.read.option("header", True).csv(f"{scratch}/clean").count() == clean.count()
+    assert spark.read.parquet(f"{scratch}/bad").count() == rejected.count()
+
+
+def test_stored_positions_and_instruments_are_merged(spark, medium, scratch):
+    polls = read_table(spark, medium, "account_polls")
+    rows = lambda df: sorted(map(str, df.collect()))
+    early = F.dayofmonth("poll_time") < 10
+    AC.update_positions(polls.where(early), f"{scratch}/positions")
+    want = rows(AC.reconcile_positions(polls))
+    for part in (polls, polls, polls.where(early)):  # a rerun, and one of old polls only, change nothing
+        assert rows(AC.update_positions(part, f"{scratch}/positions")) == want
+
+    specs = spark.createDataFrame([("A", "1"), ("B", "2")], "name string, tick string")
+    IN.update_instrument_store(specs, f"{scratch}/instruments")
+    got = IN.update_instrument_store(spark.createDataFrame([("B", "3"), ("C", "4")], specs.schema), f"{scratch}/instruments")
+    assert rows(got) == ["Row(name='A', tick='1')", "Row(name='B', tick='3')", "Row(name='C', tick='4')"]

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.json_text import parse_whole
 from tickforge.functions.symbols import contract_calendar, map_instruments
-from tickforge.session import materialize
+from tickforge.session import materialize, scratch_path
+from tickforge.sources.lake import latest_version, save_version
 from tickforge.sources.tables import read_table
 
 POSITION = ("future string, side string, entryPrice double, netSize double, openSize double, size double, "
@@ -125,6 +126,24 @@ def reconcile_positions(polls: DataFrame) -> DataFrame:
     return merge_positions(None, last)
 
 
+POSITION_TABLE = "subaccount string, market string, size double, side string, avg_price double, poll_time timestamp"
+
+
+def update_positions(polls: DataFrame, table: str) -> DataFrame:
+    """Merge the latest successful polls into the stored position ``table`` and return it.
+
+    A poll that isn't newer than what is stored for its subaccount changes nothing.
+    """
+    spark = polls.sparkSession
+    stored, version = latest_version(spark, table, POSITION_TABLE)
+    last = latest_poll(successful_polls(polls, "positions"))
+    if stored is not None:
+        known = stored.groupBy("subaccount").agg(F.max("poll_time").alias("_known"))
+        last = last.join(known, "subaccount", "left").where(F.col("_known").isNull() | (F.col("poll_time") > F.col("_known"))).drop("_known")
+    save_version(merge_positions(stored, last), table, version)
+    return latest_version(spark, table, POSITION_TABLE)[0]
+
+
 def _sum_values(m: Column) -> Column:
     return F.aggregate(F.map_values(m), F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
 
@@ -350,7 +369,7 @@ def wallet_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_positions_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored position table after every poll."""
-    return reconcile_positions(read_table(spark, root, "account_polls"))
+    return update_positions(read_table(spark, root, "account_polls"), scratch_path(spark, "positions"))
 
 
 def account_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -174,6 +174,20 @@ def load_book_features(spark: SparkSession, books: DataFrame, layer_path: str, m
     return start
 
 
+def load_intermediate(books: DataFrame, layer_path: str, mode: str = "delta", year: str = "25",
+                      layer_schema: str | None = None) -> dt.datetime:
+    """Write the per-message metrics from the load start on, replacing only the days they touch; returns the start."""
+    layer = read_layer(books.sparkSession, layer_path, schema=layer_schema) if mode == "delta" else None
+    start = incremental_start(layer, mode)
+    write_layer(book_raw_to_intermediate(books, year=year, since=start), layer_path, INTERMEDIATE_PARTITIONS)
+    return start
+
+
+def load_trade_features(trades: DataFrame, layer_path: str, widths: Sequence[int] = WIDTHS, year: str = "25") -> None:
+    """Write the trade features of the days in ``trades``, which must be whole, and leave all other days alone."""
+    write_layer(trade_features(trades, widths, year), layer_path, FEATURE_PARTITIONS)
+
+
 def _sql_present(c: str) -> str:
     # Some NaN bit patterns escape isnan() in DuckDB; the text form catches all.
     return f'CASE WHEN lower(CAST("{c}" AS VARCHAR)) LIKE \'%nan%\' THEN NULL ELSE "{c}" END'

@@ -14,12 +14,16 @@ from tickforge.operators import book as BK
 from tickforge.operators import l3 as L3
 from tickforge.plans import features as feat
 from tickforge.plans import signals as SG
+from tickforge.session import scratch_path
 from tickforge.sources.tables import read_table
 
 
 def book_raw_to_intermediate_job(spark: SparkSession, root: str, year: str = "25") -> DataFrame:
-    """Per-message book metrics of the raw archive with house symbols."""
-    return feat.book_raw_to_intermediate(read_table(spark, root, "book_snapshots"), year=year)
+    """Write the per-message book metrics of the raw archive as the intermediate layer, and return it."""
+    books, layer = read_table(spark, root, "book_snapshots"), scratch_path(spark, "intermediate")
+    feat.load_intermediate(books, layer, "initial", year)
+    rows = feat.book_raw_to_intermediate(books, year=year)
+    return spark.read.schema(rows.schema).parquet(layer).select(*rows.columns)
 
 
 def book_features_job(spark: SparkSession, root: str, year: str = "25") -> DataFrame:

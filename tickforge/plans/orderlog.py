@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tickforge.session import materialize, scratch_path
 from tickforge.sources.tables import read_table
 
 LOG_COLUMNS = ["ts", "orderid", "price", "size", "fillqty", "action", "state", "side", "leavesqty",
@@ -193,43 +194,59 @@ def append_latency_report(report: DataFrame, table: str) -> DataFrame:
     return append_once(report, table, "file", LATENCY_SCHEMA)
 
 
-def write_clean_logs(lines: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the cleaned log as CSV per source file and the quarantine beside it."""
-    (clean_order_log(lines).write.mode("overwrite").option("header", True)
-     .partitionBy("file").csv(clean_path))
-    quarantine_order_log(lines).write.mode("overwrite").partitionBy("file").parquet(quarantine_path)
+def write_clean_logs(clean: DataFrame, path: str) -> None:
+    """Write the cleaned log as CSV, a folder per source file; only files in ``clean`` are replaced."""
+    (clean.repartition("file").sortWithinPartitions("file", "line_no").write.mode("overwrite").option("header", True)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file").csv(path))
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Write the lines that cleaning rejected, a folder per source file, likewise."""
+    (rejected.repartition("file").sortWithinPartitions("file", "line_no").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path))
 
 
 # Jobs over a table folder.
 
+def _clean(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned log, stored once for reports that read it several times."""
+    return materialize(clean_order_log(read_table(spark, root, "order_log_lines")))
+
+
 def clean_order_log_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned, typed order-manager log rows of every file."""
-    return clean_order_log(read_table(spark, root, "order_log_lines"))
+    """Write the cleaned order-manager log of every file, and return its typed rows."""
+    clean = materialize(clean_order_log(read_table(spark, root, "order_log_lines")))
+    write_clean_logs(clean, scratch_path(spark, "clean-logs"))
+    return clean
 
 
 def order_log_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
-    """Order-log lines that cannot be repaired, with their reason."""
-    return quarantine_order_log(read_table(spark, root, "order_log_lines"))
+    """Write the order-log lines that cannot be repaired, with their reason, and return them."""
+    rejected, path = quarantine_order_log(read_table(spark, root, "order_log_lines")), scratch_path(spark, "quarantine")
+    write_quarantine(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 def order_latencies_job(spark: SparkSession, root: str) -> DataFrame:
     """Per file and order, microseconds between paired actions."""
-    return order_latencies(clean_order_log_job(spark, root))
+    return order_latencies(_clean(spark, root))
 
 
 def order_log_latency_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per file and action pair, latency statistics."""
-    return latency_report(clean_order_log_job(spark, root))
+    """Append the latency statistics of each file and action pair to the latency table, and return it."""
+    table = scratch_path(spark, "latencies")
+    append_latency_report(latency_report(_clean(spark, root)), table)
+    return spark.read.schema(LATENCY_SCHEMA).parquet(table)
 
 
 def filled_order_timeline_job(spark: SparkSession, root: str) -> DataFrame:
     """Every log event of orders filled at least once."""
-    return filled_order_timeline(clean_order_log_job(spark, root))
+    return filled_order_timeline(_clean(spark, root))
 
 
 def cancel_attempts_job(spark: SparkSession, root: str) -> DataFrame:
     """Cancels sent to orders that were filled, against fill rows."""
-    return cancel_attempts(clean_order_log_job(spark, root))
+    return cancel_attempts(_clean(spark, root))
 
 
 def order_log_warehouse_load_job(spark: SparkSession, root: str, table: str, errors: str) -> DataFrame:

@@ -51,3 +51,21 @@ def read_layer(spark: SparkSession, path: str, since: dt.datetime | None = None,
         day = F.make_date("year", "month", "day")
         df = df.where(day >= F.lit(since.date())).where(F.col("timestamp") >= F.lit(since))
     return df
+
+
+def save_version(df: DataFrame, path: str, stored: int = 0) -> None:
+    """Write ``df`` as the version after ``stored`` of a small table below ``path``.
+
+    Readers go on with the version before until this one is complete; earlier versions stay.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/version={stored + 1:08d}")
+
+
+def latest_version(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame | None, int]:
+    """The newest version of the table below ``path`` and its number; None and 0 before the first one."""
+    try:
+        table = spark.read.schema(f"{schema}, version int").parquet(path)
+    except AnalysisException:
+        return None, 0
+    newest = table.agg(F.max("version")).first()[0] or 0
+    return table.where(F.col("version") == newest).drop("version"), newest
