@@ -9,8 +9,11 @@ aggregation with no data brought to the driver.
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,30 +85,59 @@ def orderflow_hit_rate(trades: DataFrame, windows: Sequence[int] = (1, 2, 5, 10)
     return g.withColumn("hit_rate", F.when(total > 0, F.col("matched") / total))
 
 
+def _last_by_seq(trades: DataFrame, n: int) -> DataFrame:
+    """For each trade in time order, the decayed sum ``_s`` over the ``n`` highest seqs up to then, as of its whole second ``_c``.
+
+    A late trade has a lower seq than some that happened before it.  Each hour needs
+    only the ``n`` highest seqs of all hours before it, so hours are separate tasks.
+    """
+    fields = ["seq", "_us", "_c", "_v"]
+    t = trades.select(*INSTRUMENT, F.expr(f"unix_micros(time) div {HOUR_US}").alias("hour"), "seq", F.unix_micros("time").alias("_us"),
+                      F.expr("(unix_micros(time) + 999999) div 1000000").alias("_c"), "_v")
+    newest = Window.partitionBy(*INSTRUMENT, "hour").orderBy(F.desc("seq"))
+    tops = t.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n).drop("_r")
+
+    def carry(rows: pd.DataFrame) -> pd.DataFrame:
+        out, held = [], rows.iloc[:0]
+        for hour, group in rows.sort_values("hour").groupby("hour"):
+            out.append(held.assign(hour=hour))
+            held = pd.concat([held, group]).nlargest(n, "seq")
+        return pd.concat(out)
+
+    def sums(rows: pd.DataFrame) -> pd.DataFrame:
+        held = [tuple(r) for r in rows.loc[rows["_before"], ["seq", "_c", "_v"]].to_numpy()]
+        rows = rows[~rows["_before"]].sort_values(["_us", "seq"])
+        heapq.heapify(held)
+        total = []
+        for seq, second, value in zip(rows["seq"], rows["_c"], rows["_v"]):
+            heapq.heappush(held, (seq, second, value))
+            if len(held) > n:
+                heapq.heappop(held)
+            total.append(sum(v * math.exp((c - second) / 60.0) for _, c, v in held))
+        return rows[[*INSTRUMENT, "seq", "_us", "_c"]].assign(_s=total)
+
+    before = tops.groupBy(*INSTRUMENT).applyInPandas(carry, tops.schema)
+    both = t.withColumn("_before", F.lit(False)).unionByName(before.withColumn("_before", F.lit(True)))
+    return both.groupBy(*INSTRUMENT, "hour").applyInPandas(
+        sums, "exchange string, symbol string, seq bigint, _us bigint, _c bigint, _s double")
+
+
 def orderflow_on_grid(trades: DataFrame, unit: int = 60, n: int = 10) -> DataFrame:
-    """Decayed flow of the last n trades at or before each grid time, aged to the grid time.
+    """Decayed flow of the last n trades (by seq) at or before each grid time, aged to the grid time.
 
     Grid times are whole seconds, so a trade's age at g is ``g - ceil(t)``
     seconds and the decay factors: flow(g) = exp(-(g - ceil(t_k)) / 60) * S_k,
-    where k is the last trade at or before g and S_k sums its last n trades'
-    terms relative to ceil(t_k).  Each trade then emits the grid points up to
+    where k is the latest trade at or before g and S_k sums the terms of the
+    last n trades up to then relative to ceil(t_k).  Each trade then emits the grid points up to
     the next trade directly; the grid is never sorted or joined.
     """
     step = unit * 1_000_000
-    t = running_index(_signed_notional(trades), INSTRUMENT, ["time", "seq"],
-                      F.expr(f"unix_micros(time) div {HOUR_US}"))
-    t = t.withColumn("_us", F.unix_micros("time")).withColumn("_c", F.expr("(_us + 999999) div 1000000"))
-    src = t.select(*INSTRUMENT, "_v", F.col("_c").alias("_cj"), "idx",
-                   F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"))
-    src = src.withColumn("idx", F.col("idx") + F.col("_k"))
-    ref = t.select(*INSTRUMENT, "idx", "_us", "_c")
-    sums = (ref.join(src, [*INSTRUMENT, "idx"]).groupBy(*INSTRUMENT, "idx", "_us", "_c")
-            .agg(F.sum(F.col("_v") * F.exp((F.col("_cj") - F.col("_c")) / 60.0)).alias("_s")))
+    t = running_index(_last_by_seq(_signed_notional(trades), n), INSTRUMENT, ["_us", "seq"], F.expr(f"_us div {HOUR_US}"))
     nxt = t.select(*INSTRUMENT, (F.col("idx") - 1).alias("idx"), F.col("_us").alias("_next"))
     span = t.groupBy(*INSTRUMENT).agg(F.min("_us").alias("_t0"), F.max("_us").alias("_t1"))
     span = span.withColumn("_g0", F.floor(F.col("_t0") / step).cast("long") * step) \
         .withColumn("_g1", F.ceil(F.col("_t1") / step).cast("long") * step)
-    own = sums.join(nxt, [*INSTRUMENT, "idx"], "left").join(span, INSTRUMENT)
+    own = t.join(nxt, [*INSTRUMENT, "idx"], "left").join(span, INSTRUMENT)
     first = F.ceil(F.col("_us") / step).cast("long") * step
     last = F.when(F.col("_next").isNull(), F.col("_g1")).otherwise(
         F.floor((F.col("_next") - 1) / step).cast("long") * step)
