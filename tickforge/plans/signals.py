@@ -13,7 +13,7 @@ import heapq
 import math
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,29 +97,54 @@ def _last_by_seq(trades: DataFrame, n: int) -> DataFrame:
     newest = Window.partitionBy(*INSTRUMENT, "hour").orderBy(F.desc("seq"))
     tops = t.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n).drop("_r")
 
-    def carry(rows: pd.DataFrame) -> pd.DataFrame:
-        out, held = [], rows.iloc[:0]
-        for hour, group in rows.sort_values("hour").groupby("hour"):
-            out.append(held.assign(hour=hour))
-            held = pd.concat([held, group]).nlargest(n, "seq")
-        return pd.concat(out)
-
-    def sums(rows: pd.DataFrame) -> pd.DataFrame:
-        held = [tuple(r) for r in rows.loc[rows["_before"], ["seq", "_c", "_v"]].to_numpy()]
-        rows = rows[~rows["_before"]].sort_values(["_us", "seq"])
-        heapq.heapify(held)
-        total = []
-        for seq, second, value in zip(rows["seq"], rows["_c"], rows["_v"]):
-            heapq.heappush(held, (seq, second, value))
-            if len(held) > n:
-                heapq.heappop(held)
-            total.append(sum(v * math.exp((c - second) / 60.0) for _, c, v in held))
-        return rows[[*INSTRUMENT, "seq", "_us", "_c"]].assign(_s=total)
-
-    before = tops.groupBy(*INSTRUMENT).applyInPandas(carry, tops.schema)
-    both = t.withColumn("_before", F.lit(False)).unionByName(before.withColumn("_before", F.lit(True)))
-    return both.groupBy(*INSTRUMENT, "hour").applyInPandas(
-        sums, "exchange string, symbol string, seq bigint, _us bigint, _c bigint, _s double")
+    def carry(batches):
+        """Each hour's rows come together; hand the highest seqs so far on to the next hour."""
+        key, hour, held = None, None, []
+        for batch in batches:
+            out = []
+            for row in zip(*(batch.column(c).to_pylist() for c in (*INSTRUMENT, "hour", *fields))):
+                if row[:2] != key:
+                    key, hour, held = row[:2], row[2], []
+                elif row[2] != hour:
+                    hour, held = row[2], heapq.nlargest(n, held)
+                    out += [(*key, hour, *r) for r in held]
+                held.append(row[3:])
+            yield _batch(out, (*INSTRUMENT, "hour", *fields))
+
+    def sums(batches):
+        """Trades in time order, after the rows handed on to their hour."""
+        key, held = None, []
+        for batch in batches:
+            out = []
+            for row in zip(*(batch.column(c).to_pylist() for c in (*INSTRUMENT, "hour", *fields, "_before"))):
+                if row[:3] != key:
+                    key, held = row[:3], []
+                _, _, _, seq, us, second, value, before = row
+                heapq.heappush(held, (seq, second, value))
+                if len(held) > n:
+                    heapq.heappop(held)
+                if not before:
+                    out.append((*key[:2], seq, us, second, sum(v * math.exp((c - second) / 60.0) for _, c, v in held)))
+            yield _batch(out, (*INSTRUMENT, "seq", "_us", "_c", "_s"))
+
+    def ordered(rows: DataFrame, keys: list[str], *order) -> DataFrame:
+        return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+    before = ordered(tops, INSTRUMENT, "hour").mapInArrow(carry, _schema("hour", *fields)).withColumn("_before", F.lit(True))
+    both = t.withColumn("_before", F.lit(False)).unionByName(before)
+    return ordered(both, [*INSTRUMENT, "hour"], F.desc("_before"), "_us", "seq").mapInArrow(sums, _schema("seq", "_us", "_c", "_s"))
+
+
+_TYPES = {"exchange": pa.string(), "symbol": pa.string(), "_v": pa.float64(), "_s": pa.float64()}
+
+
+def _batch(rows: list[tuple], names: Sequence[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, _TYPES.get(name, pa.int64())) for name, c in zip(names, columns)], names=list(names))
+
+
+def _schema(*names: str) -> str:
+    return "exchange string, symbol string, " + ", ".join(f"{c} {'double' if c in _TYPES else 'bigint'}" for c in names)
 
 
 def orderflow_on_grid(trades: DataFrame, unit: int = 60, n: int = 10) -> DataFrame:
@@ -132,7 +157,8 @@ def orderflow_on_grid(trades: DataFrame, unit: int = 60, n: int = 10) -> DataFra
     the next trade directly; the grid is never sorted or joined.
     """
     step = unit * 1_000_000
-    t = running_index(_last_by_seq(_signed_notional(trades), n), INSTRUMENT, ["_us", "seq"], F.expr(f"_us div {HOUR_US}"))
+    t = materialize(_last_by_seq(_signed_notional(trades), n))
+    t = running_index(t, INSTRUMENT, ["_us", "seq"], F.expr(f"_us div {HOUR_US}"))
     nxt = t.select(*INSTRUMENT, (F.col("idx") - 1).alias("idx"), F.col("_us").alias("_next"))
     span = t.groupBy(*INSTRUMENT).agg(F.min("_us").alias("_t0"), F.max("_us").alias("_t1"))
     span = span.withColumn("_g0", F.floor(F.col("_t0") / step).cast("long") * step) \
