@@ -138,8 +138,20 @@ def test_session_filter_uses_running_maximum(spark, medium):
     assert got == exp and len(got) > 0
 
 
-def test_spread_change_rate_future_mid_is_two_active_minutes_ahead(spark, medium):
+def test_spread_change_rate_like_plain_walk(spark, medium):
     from tickforge.plans import market_data as MD
-    g = MD.spread_change_rate_job(spark, medium).toPandas().sort_values(["exchange", "symbol", "minute"])
-    exp = g.groupby(["exchange", "symbol"]).first_mid.shift(-2)
-    assert ((g.future_mid.fillna(-1) - exp.fillna(-1)).abs() < 1e-9).all()
+    from tickforge.plans.signals import book_bbo
+    last, minutes = {}, {}
+    for r in book_bbo(read_table(spark, medium, "book_deltas")).orderBy("exchange", "symbol", "seq").collect():
+        key, (bid, ask) = (r["exchange"], r["symbol"]), (r["best_bid"], r["best_ask"])
+        spread = None if bid is None or ask is None else ask - bid
+        if key not in last or last[key] != spread:
+            mid = None if spread is None else (bid + ask) / 2
+            minutes.setdefault(key, {}).setdefault(r["local_time"].replace(second=0, microsecond=0), []).append(mid)
+        last[key] = spread
+    want = []
+    for key, found in minutes.items():
+        firsts = [mids[0] for _, mids in sorted(found.items())] + [None, None]
+        want += [(*key, minute, len(mids), mids[0], firsts[i + 2]) for i, (minute, mids) in enumerate(sorted(found.items()))]
+    got = MD.spread_change_rate_job(spark, medium).select("exchange", "symbol", "minute", "changes", "first_mid", "future_mid")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))

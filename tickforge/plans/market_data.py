@@ -168,8 +168,7 @@ def archive_raw_books_job(spark: SparkSession, root: str) -> DataFrame:
 
 def spread_change_rate_job(spark: SparkSession, root: str) -> DataFrame:
     """Spread changes per active minute with the mid two active minutes later."""
-    return SG.spread_change_rate(_deltas(spark, root),
-                                 read_table(spark, root, "trades").select("exchange", "symbol", "seq"))
+    return SG.spread_change_rate(_deltas(spark, root))
 
 
 def midprice_dataset_job(spark: SparkSession, root: str) -> DataFrame:

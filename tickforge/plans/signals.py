@@ -181,9 +181,10 @@ def orderflow_on_grid(trades: DataFrame, unit: int = 60, n: int = 10) -> DataFra
     return flows.unionByName(before)
 
 
-def spread_change_rate(deltas: DataFrame, trades: DataFrame) -> DataFrame:
+def spread_change_rate(deltas: DataFrame) -> DataFrame:
     """Spread changes per active minute and the mid at the first change two active minutes later."""
-    x = (classified_book(deltas, trades).where(F.col("update") == "spread")
+    no_trades = deltas.select(*INSTRUMENT, "seq").where("false")  # they only set a flag that isn't used here
+    x = (classified_book(deltas, no_trades).where(F.col("update") == "spread")
          .withColumn("minute", F.date_trunc("minute", "local_time")))
     mid = (F.col("best_bid") + F.col("best_ask")) / 2
     g = x.groupBy(*INSTRUMENT, "minute").agg(F.count(F.lit(1)).alias("changes"),
