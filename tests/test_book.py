@@ -155,3 +155,9 @@ def test_spread_change_rate_like_plain_walk(spark, medium):
         want += [(*key, minute, len(mids), mids[0], firsts[i + 2]) for i, (minute, mids) in enumerate(sorted(found.items()))]
     got = MD.spread_change_rate_job(spark, medium).select("exchange", "symbol", "minute", "changes", "first_mid", "future_mid")
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
+def test_top_of_book_is_replayed_without_side_totals(spark, small):
+    from tickforge.plans.signals import book_bbo
+    plan = book_bbo(read_table(spark, small, "book_deltas"))._jdf.queryExecution().analyzed().toString()
+    assert "best_bid" in plan and "bid_total" not in plan

@@ -256,5 +256,5 @@ def evaluate_midprice(dataset: DataFrame, model: DataFrame, test: float = 0.5) -
 
 def book_bbo(deltas: DataFrame) -> DataFrame:
     """Best levels after every message, with local receipt time (input of the studies here)."""
-    return replay_book(deltas).where(F.col("kind") == "book").select(*INSTRUMENT, "seq", "time", "local_time", "best_bid", "best_bid_size",
+    return replay_book(deltas, totals=False).select(*INSTRUMENT, "seq", "time", "local_time", "best_bid", "best_bid_size",
                                       "best_ask", "best_ask_size")
