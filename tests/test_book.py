@@ -161,3 +161,16 @@ def test_top_of_book_is_replayed_without_side_totals(spark, small):
     from tickforge.plans.signals import book_bbo
     plan = book_bbo(read_table(spark, small, "book_deltas"))._jdf.queryExecution().analyzed().toString()
     assert "best_bid" in plan and "bid_total" not in plan
+
+
+def test_epochs_are_tagged_without_sorting_the_feed(spark):
+    far = BK.SEQ_BUCKET
+    d = deltas(spark, [(1, 0, False, "bid", 99.0, 1.0), (5, 0, True, "bid", 100.0, 1.0), (9, 0, True, "bid", 100.0, 1.0),
+                       (far, 0, False, "bid", 98.0, 1.0), (far + 7, 0, True, "ask", 101.0, 1.0), (far + 8, 0, False, "ask", 102.0, 1.0)])
+    tagged = BK.with_epochs(d)
+    assert {r.seq: r.epoch for r in tagged.collect()} == {1: -1, 5: 5, 9: 5, far: 5, far + 7: far + 7, far + 8: far + 7}
+    assert "Window" not in tagged._jdf.queryExecution().executedPlan().toString()
+    trades = spark.createDataFrame([("ftx", "BTC-PERP", far + 1)], "exchange string, symbol string, seq bigint")
+    labels = {r.seq: (r.update, r.has_trade) for r in BK.classify_book_updates(d, trades).collect()}
+    assert labels == {1: ("spread", False), 5: ("bbo", False), 9: ("depth", False), far: ("depth", False),
+                      far + 7: ("bbo", True), far + 8: ("depth", False)}
