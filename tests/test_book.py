@@ -174,3 +174,10 @@ def test_epochs_are_tagged_without_sorting_the_feed(spark):
     labels = {r.seq: (r.update, r.has_trade) for r in BK.classify_book_updates(d, trades).collect()}
     assert labels == {1: ("spread", False), 5: ("bbo", False), 9: ("depth", False), far: ("depth", False),
                       far + 7: ("bbo", True), far + 8: ("depth", False)}
+
+
+def test_replay_can_return_trades_only(spark):
+    d = deltas(spark, [(1, 0, True, "bid", 100.0, 1.0), (1, 1, True, "ask", 101.0, 1.0), (3, 0, False, "bid", 100.5, 1.0)])
+    trades = d.where("entry = 0").select("exchange", "symbol", (F.col("seq") + 1).alias("seq"), "time")
+    got = BK.replay_book(d, trades=trades.unionByName(trades), want="trade", totals=False)
+    assert sorted((r.kind, r.seq, r.best_bid, r.best_ask) for r in got.collect()) == [("trade", 2, 100.0, 101.0), ("trade", 4, 100.5, 101.0)]
