@@ -181,3 +181,9 @@ def test_replay_can_return_trades_only(spark):
     trades = d.where("entry = 0").select("exchange", "symbol", (F.col("seq") + 1).alias("seq"), "time")
     got = BK.replay_book(d, trades=trades.unionByName(trades), want="trade", totals=False)
     assert sorted((r.kind, r.seq, r.best_bid, r.best_ask) for r in got.collect()) == [("trade", 2, 100.0, 101.0), ("trade", 4, 100.5, 101.0)]
+
+
+def test_archive_replay_leaves_side_totals_out(spark, small):
+    from tickforge.plans import market_data as MD
+    plan = MD.archive_raw_books_job(spark, small)._jdf.queryExecution().analyzed().toString()
+    assert "bid_prices" in plan and "bid_total" not in plan
