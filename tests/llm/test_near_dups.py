@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
+from tickforge.llm import near_dups
 from tickforge.llm.near_dups import connect, documents_near_groups, drop_near_copies, near_groups, shingle_sets
 
 
@@ -66,6 +67,30 @@ def test_links_like_all_pairs(spark):
         assert sorted(tuple(r) for r in near_groups(docs).collect()) == plain(rows)
 
 
+def test_edited_copies_are_not_paired_with_each_other(spark, monkeypatch):
+    # Made up for the test: copies of one text with up to five changed words, most of them less alike than 80 %.
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        copy = list(original)
+        for at in rng.sample(range(150), rng.randint(3, 5)):
+            copy[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    written = []
+
+    def stage(df, name):
+        table = near_dups_stage(df, name)
+        if name == "pairs":
+            written.append(table.count())
+        return table
+    near_dups_stage = near_dups.stage
+    monkeypatch.setattr(near_dups, "stage", stage)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(tuple(r) for r in near_groups(docs).collect()) == plain(rows)
+    assert sum(written) < 20 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None), (5, ""), (4, "other words"), (4, "now for something else here")]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, need int")

@@ -5,21 +5,17 @@ result names the group that links connect.  The join is exact:
 
 1. Shingles get one global order, rare ones first.  Two similar documents must
    share a shingle among the first few of each, their prefixes.
-2. A document whose prefix holds frequent shingles would meet many candidates.
-   Its prefix is lengthened by the estimated cost, and every further shingle
-   raises by one how many prefix shingles a pair must share before it is
-   compared in full.
-3. Documents with equal sets are one class and are compared once.
-4. In large groups almost all pairs would say the same.  So each document is
+2. Documents with equal sets are one class and are compared once.
+3. In large groups almost all pairs would say the same.  So each document is
    first compared with one well-chosen partner at a time; links found this way
    merge groups.  Only pairs that lie in different groups after that are all
    examined, so no link between groups is lost.
-5. The place of a shared shingle in both documents bounds what they can have in
-   common: no more before it than each shares with other groups at all, and no
-   more after it than the shorter rest.  Pairs that stay below the similarity are
-   dropped where they meet.
-6. A pair's texts are compared only if 1024 parity bits of each set allow it: sets
-   differ in at least as many shingles as their parities differ in bits.
+4. A pair needs to meet only at the first shingle that it shares.  Nothing before it
+   is common, so the shorter rest bounds what the pair can have in common.
+5. A pair's texts are compared only if 1024 parity bits of each set allow it: sets
+   differ in at least as many shingles as their parities differ in bits.  The same
+   bits, folded to 512, are tested where documents meet, so that pairs which cannot be
+   similar are never written.
 
 Words are separated by ASCII white space and A to Z are lower-cased.  A text
 with one to four words has its whole sequence as its only shingle.  Null and
@@ -29,6 +25,8 @@ by 64-bit hashes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -44,7 +42,8 @@ PERCENT = 80
 FREQUENT = 20  # documents from which on a shingle counts as frequent
 MOST_FREQUENT = 500_000  # frequent shingles that every task knows; beyond that, the least frequent ones count as rare
 PARITY_WORDS = 16  # 64 parity bits each
-COST = 200  # candidates that lengthen a prefix by one shingle; the next by twice as many
+FOLDED = 8  # of these, folded together, travel with each shingle
+PARTNERS = 4  # likely partners a document on average, from which on they are compared in turns
 TOP = np.uint64(1) << np.uint64(63)  # shingles from here on are always last in order, and need no counting
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -135,7 +134,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: ``n`` shingles, two sums that identify the set, and its prefix as ``rare`` and ``common`` shingles.
 
-    ``need`` is how many prefix shingles a partner must share; ``key`` is a hash of the text.
+    ``key`` is a hash of the text.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(frequent_shingles(docs))
@@ -163,21 +162,18 @@ def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 shingle, often = shingle[order], often[order]
                 place = np.arange(len(row)) - first[row]
                 overlap = (percent * n + 99) // 100
-                base = n - overlap + 1
-                cost = np.bincount(row, weights=np.where(place < base[row], np.minimum(often, 1 << 30), 0), minlength=part.num_rows)
-                more = np.minimum(np.log2(1 + cost / COST).astype(np.int64), np.maximum(overlap - 1, 0))
-                taken = place < (base + more)[row]
+                taken = place < (n - overlap + 1)[row]
                 lists = []
                 for kind in (taken & (often == 0), taken & (often > 0)):
                     ends = np.concatenate([[0], np.cumsum(np.bincount(row[kind], minlength=part.num_rows))])
                     lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingle[kind].view(np.int64))))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("key"), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums), pa.array(more + 1), bits, *lists],
-                    names=["doc_id", "key", "n", "s1", "s2", "need", "bits", "rare", "common"])
+                    [part.column("doc_id"), part.column("key"), pa.array(n), *(pa.array(s.view(np.int64)) for s in sums), bits, *lists],
+                    names=["doc_id", "key", "n", "s1", "s2", "bits", "rare", "common"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("key")).mapInArrow(
-        run, f"doc_id {kind}, key long, n long, s1 long, s2 long, need long, bits array<long>, rare array<long>, common array<long>")
+        run, f"doc_id {kind}, key long, n long, s1 long, s2 long, bits array<long>, rare array<long>, common array<long>")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -198,12 +194,21 @@ def connect(links: DataFrame) -> DataFrame:
         edges = stage(handed.unionByName(own).where("a > b").distinct(), "links")
 
 
+def _parities_differ(a: str, b: str, words: int) -> Column:
+    """In how many parity bits two sets differ."""
+    return sum(F.bit_count(F.get(f"bits{a}", F.lit(i)).bitwiseXOR(F.get(f"bits{b}", F.lit(i)))) for i in range(words))
+
+
+def _parity_allows(a: str, b: str, words: int, percent: int) -> Column:
+    """Whether two sets' parity bits leave the similarity possible."""
+    return (100 + percent) * _parities_differ(a, b, words) <= (100 - percent) * (F.col(f"n{a}") + F.col(f"n{b}"))
+
+
 def _likely(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose parity bits do not rule out the similarity."""
+    """Those pairs (a, b) whose parity bits do not rule out the similarity, and in how many bits they differ."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    return pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return pairs.where(_parity_allows("_a", "_b", PARITY_WORDS, percent)).select("a", "b", _parities_differ("_a", "_b", PARITY_WORDS).alias("differ"))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -227,54 +232,54 @@ def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _can_reach(a: str, b: str, percent: int) -> Column:
-    """Whether two documents that share a shingle can still be similar, by its place in both."""
-    before = F.least(f"rank{a}", f"rank{b}")
-    return (100 + percent) * (before + F.least(f"left{a}", f"left{b}")) >= percent * (F.col(f"n{a}") + F.col(f"n{b}"))
+    """Whether two documents can be similar if a shingle is the first that they share, by what follows it in both."""
+    return (100 + percent) * (1 + F.least(f"left{a}", f"left{b}")) >= percent * (F.col(f"n{a}") + F.col(f"n{b}"))
 
 
 def _leading(postings: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
     """For each document the leading document of another group that it shares most shingles with: ``a, b``."""
-    lead = leads.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root", "left", "rank")])
-    alike = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    return (postings.join(lead, "shingle").where((F.col("root") != F.col("root_b")) & alike & _can_reach("", "_b", percent))
+    lead = leads.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root", "left")])
+    return (postings.join(lead, "shingle").where((F.col("root") != F.col("root_b")) & _can_reach("", "_b", percent))
             .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count("*").alias("shared"))
             .groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b"))
 
 
-def _remaining(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different groups that can still be similar: ``a, b``.
+def _remaining(postings: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that can still be similar: ``a, b``, the smaller document first.
 
-    The smaller document of a pair must meet the other among its very first
-    shingles (``core``).  What the pair shares there, with all that follows, must
-    be enough for the similarity.  A shingle's largest group meets the others,
-    never itself.
+    A shingle's largest group meets the others, never itself.
     """
     size = postings.groupBy("shingle", "root").agg(F.count("*").alias("k"))
     main = stage(size.groupBy("shingle").agg(F.max(F.struct("k", "root")).alias("main"))
                  .select("shingle", F.col("main.root").alias("main")), "main-groups")
-    marked = stage(postings.join(main, "shingle").withColumn("main", F.col("root") == F.col("main")), "marked-postings")
-    columns = ("id", "n", "root", "after", "after_core", "left", "rank")
+    folded = [reduce(Column.bitwiseXOR, [F.get("bits", F.lit(i)) for i in range(at, PARITY_WORDS, FOLDED)]) for at in range(FOLDED)]
+    marked = stage(postings.join(main, "shingle").withColumn("main", F.col("root") == F.col("main"))
+                   .join(texts.select("id", F.array(*folded).alias("bits")), "id"), "marked-postings")
+    columns = ("id", "n", "root", "left", "bits")
 
     def meet(small: DataFrame, large: DataFrame) -> DataFrame:
-        small = small.where("core").select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
+        # Partners are no smaller, so a first shared shingle stands far ahead in the smaller document.
+        small = small.where((100 + percent) * (1 + F.col("left")) >= 2 * percent * F.col("n"))
+        small = small.select("shingle", *[F.col(c).alias(f"{c}_a") for c in columns])
         large = large.select("shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
         return small.join(large, "shingle").where(
-            (F.col("root_a") != F.col("root_b")) & (100 * F.col("n_a") >= percent * F.col("n_b")) & _can_reach("_a", "_b", percent)
-            & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b")))))
+            (F.col("root_a") != F.col("root_b")) & _can_reach("_a", "_b", percent)
+            & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b"))))
+            & _parity_allows("_a", "_b", FOLDED, percent))
 
     met = meet(marked.where("not main"), marked).unionByName(meet(marked.where("main"), marked.where("not main")))
-    rest = F.least(F.greatest("after_core_a", "after_b"), "left_a", "left_b")
-    return (met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
-        F.count("*").alias("shared"), F.min(rest).alias("rest"), F.min(F.col("n_a") + F.col("n_b")).alias("sum"))
-        .where((100 + percent) * (F.col("shared") + F.col("rest")) >= percent * F.col("sum")).select("a", "b"))
+    return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
-def _across(postings: DataFrame, links: DataFrame | None, percent: int) -> DataFrame:
-    """Postings with their document's group, of those shingles that more than one group has.
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those pairs whose documents lie in different groups."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
+    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b")
 
-    ``rank`` counts a document's postings up to each.  Where these and all that
-    ``left`` says follow are too few for any partner, the posting goes.
-    """
+
+def _across(postings: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Postings with their document's group, of those shingles that more than one group has."""
     if links is not None:
         postings = postings.join(connect(links), "id", "left").withColumn("root", F.coalesce("root", "id"))
     else:
@@ -282,9 +287,7 @@ def _across(postings: DataFrame, links: DataFrame | None, percent: int) -> DataF
     postings = stage(postings, "postings")
     several = stage(postings.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                     .where("low < high").select("shingle"), "open-shingles")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("left")))
-    return stage(postings.drop("rank").join(several, "shingle").withColumn("rank", rank)
-                 .where(100 * (F.col("rank") + F.col("left")) >= percent * F.col("n")), "open-postings")
+    return stage(postings.join(several, "shingle"), "open-postings")
 
 
 def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -296,20 +299,14 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min(F.struct("row", "doc_id", "key", "bits")).alias("one"), F.min("doc_id").alias("least_id"))
         .select(*same, F.col("one.row").alias("id"), "one.doc_id", "one.key", "one.bits", "least_id"), "set-classes")
 
-    # How many shingles follow a document's prefix, and its core: as many as a partner must share, less those it must share before.
-    after = F.floor((percent * F.col("n") + 99) / 100) - F.col("need")
-    after_core = F.ceil(2 * percent * F.col("n") / (100 + percent)) - F.col("need")
-    members = sets.join(classes.select("id"), F.col("row") == F.col("id"), "left_semi").select(
-        F.col("row").alias("id"), "n", after.alias("after"), F.greatest(after_core, F.lit(0)).alias("after_core"), "rare", "common")
-    keep = ["id", "n", "after", "after_core"]
+    members = sets.join(classes.select("id"), F.col("row") == F.col("id"), "left_semi").select(F.col("row").alias("id"), "n", "rare", "common")
     # A rare shingle has few documents, so they can be counted where they meet; frequent ones need no counting.
-    rare = (members.select(*keep, F.posexplode("rare").alias("place", "shingle"))
+    rare = (members.select("id", "n", F.posexplode("rare").alias("place", "shingle"))
             .withColumn("k", F.count("*").over(Window.partitionBy("shingle"))).where("k > 1").drop("k"))
-    common = (members.select(*keep, F.size("rare").alias("before"), F.posexplode("common").alias("place", "shingle"))
+    common = (members.select("id", "n", F.size("rare").alias("before"), F.posexplode("common").alias("place", "shingle"))
               .withColumn("place", F.col("place") + F.col("before")).drop("before"))
-    core = (F.col("place") < F.col("n") - F.col("after_core")).alias("core")
     left = (F.col("n") - F.col("place") - 1).alias("left")
-    open_ = _across(rare.unionByName(common).select(*keep, "shingle", core, left), None, percent)
+    open_ = _across(rare.unionByName(common).select("id", "n", "shingle", left), None)
 
     # Texts of the documents that may have partners; a repeated id is told apart by its text.
     wanted = classes.join(open_.select("id").distinct(), "id", "left_semi").select("id", "n", "bits", F.col("doc_id").alias("_id"), "key")
@@ -319,19 +316,32 @@ def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links, turn = None, 0
     while True:
         # One partner for each document: of the documents that lead its shingles' lists, the one it shares most with.
+        # First lead those with the fewest rarer shingles before: in a group of edited copies, those nearest to the original.
         turn += 1
-        leads = stage(open_.groupBy("shingle").agg(F.min(F.struct(
-            F.xxhash64("id", F.lit(turn)), "id", "n", "root", "left", "rank")).alias("lead")).select("shingle", "lead.*"), "leads")
+        rarer = F.col("n") - F.col("left") if turn == 1 else F.lit(0)
+        leads = stage(open_.groupBy("shingle").agg(F.min(F.struct(rarer.alias("rarer"),
+            F.xxhash64("id", F.lit(turn)), "id", "n", "root", "left")).alias("lead")).select("shingle", "lead.*"), "leads")
         pairs = stage(_leading(open_, leads, percent), "pairs")
         found = stage(_alike(stage(_likely(pairs, texts, percent), "likely-pairs"), texts, percent), "new-links")
         tried, linked = pairs.count(), found.count()
         if linked:
             links = found if links is None else links.unionByName(found)
-            open_ = _across(open_.drop("root"), links, percent)
+            open_ = _across(open_.drop("root"), links)
         if linked * 10 <= tried:
             break
 
-    pairs = stage(_likely(stage(_remaining(open_, percent), "pairs"), texts, percent), "likely-pairs")
+    pairs = stage(_likely(stage(_remaining(open_, texts, percent), "pairs"), texts, percent), "likely-pairs")
+    while True:
+        # Documents with many likely partners: the likeliest first, then only those that are still in other groups.
+        size = pairs.agg(F.count("*").alias("pairs"), F.count_distinct("a").alias("documents")).first()
+        if size["pairs"] <= PARTNERS * size["documents"]:
+            break
+        first = stage(pairs.groupBy("a").agg(F.min(F.struct("differ", "b")).alias("best")).select("a", "best.b"), "first-pairs")
+        found = stage(_alike(first, texts, percent), "new-links")
+        links = found if links is None else links.unionByName(found)
+        pairs = stage(_between(pairs.join(first, ["a", "b"], "left_anti"), connect(links)), "likely-pairs")
+        if found.count() * 10 <= size["documents"]:
+            break
     found = stage(_alike(pairs, texts, percent), "new-links")
     links = found if links is None else links.unionByName(found)
 
