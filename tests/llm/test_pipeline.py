@@ -1,5 +1,7 @@
 import os
 
+import pyarrow as pa
+
 import corpus_pipeline
 from tickforge.llm.language_id import held_out
 from tickforge.session import stage
@@ -38,3 +40,13 @@ def test_documents_stay_where_no_language_can_be_learned(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
         got = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
         assert sorted(map(tuple, got)) == sorted(rows[:2])
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 80, 1, 1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 40000) AS text")
+    corpus_pipeline.keep_one_of_alike(spark, docs.limit(0), "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 6 << 20

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.llm.batches import slices
-from tickforge.session import ship_package, stage
+from tickforge.session import ship_package, small_batches, stage
 
 UNDETERMINED = "und"
 START = "▁"  # marks the start of a word in the vocabulary
@@ -203,6 +203,7 @@ def predict(docs: DataFrame, model: dict, keep_text: bool = True) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     docs = docs.drop("lang_pred", "score")
     shared = spark.sparkContext.broadcast((model["langs"], Lattice(model["pieces"]), model["table"]))
 

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.batches import slices, words_of
-from tickforge.session import ship_package, stage
+from tickforge.session import ship_package, small_batches, stage
 
 WIDTH = 5
 PERCENT = 80
@@ -44,6 +44,7 @@ MOST_FREQUENT = 500_000  # frequent shingles that every task knows; beyond that,
 PARITY_WORDS = 16  # 64 parity bits each
 FOLDED = 8  # of these, folded together, travel with each shingle
 PARTNERS = 4  # likely partners a document on average, from which on they are compared in turns
+SLICE = 1 << 20  # bytes of text whose shingles a task holds at once
 TOP = np.uint64(1) << np.uint64(63)  # shingles from here on are always last in order, and need no counting
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -97,7 +98,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 shingle, _ = shingle_sets(part.column("text"))
                 key, n = np.unique(shingle[shingle < TOP] >> rest, return_counts=True)
                 block = (key >> np.uint64(32)).astype(np.int64)
@@ -142,7 +143,7 @@ def prefixes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def run(batches):
         keys, times, rest = shared.value
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 shingle, row = shingle_sets(part.column("text"))
                 n = np.bincount(row, minlength=part.num_rows)
                 first = np.cumsum(n) - n
@@ -215,7 +216,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose texts reach the similarity, by their whole sets."""
     def compare(batches):
         for batch in batches:
-            for part in slices(batch, "text_a"):
+            for part in slices(batch, "text_a", SLICE):
                 sets = [shingle_sets(part.column(c)) for c in ("text_a", "text_b")]
                 row = np.concatenate([r for _, r in sets])
                 shingle = np.concatenate([s for s, _ in sets])
@@ -293,6 +294,7 @@ def _across(postings: DataFrame, links: DataFrame | None) -> DataFrame:
 def near_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group."""
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     sets = stage(prefixes(docs, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     same = ["n", "s1", "s2"]
     classes = stage(sets.where("n > 0").groupBy(*same).agg(
